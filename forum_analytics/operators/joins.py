@@ -1,0 +1,21 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a lookup table may have and still be broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join.
+
+    The check counts at most ``max_rows + 1`` rows, so it stays cheap for a
+    large table; above the bound the join falls back to a sort-merge join
+    that adaptive execution may still convert once it has measured the side.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
