@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV settings that keep free text exact: RFC 4180 quote doubling, every
-# field quoted, no whitespace trimming, empty string distinct from null.
+# CSV settings that keep free text exact: RFC 4180 quote doubling, no
+# whitespace trimming, and null kept apart from the empty string.  A null is
+# written as an unquoted empty field and the empty string as "".  On read the
+# unquoted empty field is mapped to a NUL marker that Spark turns back into
+# null, so only a value consisting of a single NUL character cannot round-trip.
 _CSV_WRITE = {
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
@@ -27,8 +30,9 @@ _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": "",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "mode": "FAILFAST",
+    "lineSep": "\n",
     "encoding": "UTF-8",
 }
 
