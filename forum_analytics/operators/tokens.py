@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from forum_analytics.operators.joins import bounded_broadcast
 
 
-def explode_tokens(docs: DataFrame, id_col: str, tokens_col: str) -> DataFrame:
-    """``(id, pos, token)`` per occurrence; documents with no tokens give no rows."""
-    return docs.select(id_col, F.posexplode(tokens_col).alias("pos", "token"))
+def explode_tokens(docs: DataFrame, id_col: str, tokens_col: str, keep_empty: bool = False) -> DataFrame:
+    """``(id, pos, token)`` per occurrence.
+
+    Documents with no tokens give no rows, or, with ``keep_empty``, one row
+    with null ``pos`` and ``token`` so that a later regroup still sees them.
+    """
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return docs.select(id_col, explode(tokens_col).alias("pos", "token"))
 
 
 def lemma_table(lemmas: DataFrame) -> DataFrame:
@@ -29,15 +34,15 @@ def lemmatize(docs: DataFrame, lemmas: DataFrame, id_col: str = "id", tokens_col
     """Replace each token by the lemma of its lowercase form; unknown tokens stay as they are.
 
     Order and repeats are kept; a document with no tokens gets an empty array.
+    One shuffle regroups the occurrences by document.
     """
-    occ = explode_tokens(docs, id_col, tokens_col)
+    occ = explode_tokens(docs, id_col, tokens_col, keep_empty=True)
     lem = bounded_broadcast(lemma_table(lemmas))
     mapped = occ.join(lem, F.lower(occ["token"]) == lem["form"], "left").select(
         id_col, "pos", F.coalesce("lemma", "token").alias("word"))
-    regrouped = mapped.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("pos", "word"))).alias("_pw"))
-    regrouped = regrouped.select(id_col, F.transform("_pw", lambda x: x["word"]).alias(out_col))
-    out = docs.select(id_col).join(regrouped, id_col, "left")
-    return out.select(id_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")).alias(out_col))
+    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "word"))
+    regrouped = mapped.groupBy(id_col).agg(F.array_sort(F.collect_list(entry)).alias("_pw"))
+    return regrouped.select(id_col, F.transform("_pw", lambda x: x["word"]).alias(out_col))
 
 
 def vector_lookup(occurrences: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -46,28 +51,34 @@ def vector_lookup(occurrences: DataFrame, vectors: DataFrame) -> DataFrame:
     return occurrences.join(vec, F.lower(occurrences["token"]) == vec["word"], "left").drop("word")
 
 
-def mean_vectors(docs: DataFrame, occurrences_with_vectors: DataFrame, id_col: str = "id", dim: int = 16) -> DataFrame:
+def mean_vectors(occurrences_with_vectors: DataFrame, id_col: str = "id") -> DataFrame:
     """Element-wise mean of the found vectors per document, with the number found.
 
-    Vectors are summed with partial aggregation per dimension, so a long
-    document never forms one large group.
+    ``occurrences_with_vectors`` must hold a row for every document (empty
+    documents with a null token).  Vectors are summed per document and
+    dimension with partial aggregation, so a long document never forms one
+    large group; documents with nothing found get a null embedding.
+    """
+    vec = F.coalesce(F.col("vector"), F.array().cast("array<double>"))
+    per_dim = occurrences_with_vectors.select(id_col, F.col("vector").isNotNull().alias("_hit"),
+                                              F.posexplode_outer(vec).alias("d", "v"))
+    per_dim = per_dim.groupBy(id_col, "d").agg(F.sum("v").alias("s"), F.count_if(F.col("_hit")).alias("n"))
+    entry = F.when(F.col("d").isNotNull(), F.struct("d", "s"))
+    per_doc = per_dim.groupBy(id_col).agg(F.array_sort(F.collect_list(entry)).alias("_ds"),
+                                          F.max("n").alias("found"))
+    found = F.coalesce(F.col("found"), F.lit(0)).cast("bigint")
+    embedding = F.when(found > 0, F.transform("_ds", lambda x: x["s"] / found))
+    return per_doc.select(id_col, embedding.alias("embedding"), found.alias("found"))
+
+
+def lexicon_scores(occurrences: DataFrame, lexicon: DataFrame, id_col: str = "id") -> DataFrame:
+    """Sum of lexicon weights over token occurrences, and the label its sign gives.
+
+    ``occurrences`` must hold a row for every document (empty documents with
+    a null token), so every document gets a score; no join back is needed.
     """
-    found = occurrences_with_vectors.filter(F.col("vector").isNotNull())
-    per_dim = found.select(id_col, F.posexplode("vector").alias("d", "v")).groupBy(id_col, "d").agg(
-        F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"))
-    per_doc = per_dim.groupBy(id_col).agg(
-        F.array_sort(F.collect_list(F.struct("d", "s"))).alias("_ds"), F.max("n").alias("found"))
-    per_doc = per_doc.select(
-        id_col, F.transform("_ds", lambda x: x["s"] / F.col("found")).alias("embedding"), "found")
-    out = docs.select(id_col).join(per_doc, id_col, "left")
-    return out.select(id_col, "embedding", F.coalesce("found", F.lit(0)).cast("bigint").alias("found"))
-
-
-def lexicon_scores(docs: DataFrame, occurrences: DataFrame, lexicon: DataFrame, id_col: str = "id") -> DataFrame:
-    """Sum of lexicon weights over token occurrences, and the label its sign gives."""
     lex = bounded_broadcast(lexicon.select("word", "weight"))
-    scored = occurrences.join(lex, F.lower(occurrences["token"]) == lex["word"], "inner")
-    sums = scored.groupBy(id_col).agg(F.sum("weight").alias("score"))
-    out = docs.select(id_col).join(sums, id_col, "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    scored = occurrences.join(lex, F.lower(occurrences["token"]) == lex["word"], "left")
+    sums = scored.groupBy(id_col).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("score"))
     label = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
-    return out.withColumn("sentiment", label)
+    return sums.withColumn("sentiment", label)

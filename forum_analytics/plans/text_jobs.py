@@ -106,14 +106,14 @@ def token_vector_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean word vector of each comment's lemmatised tokens, with the number of tokens found."""
     lem = lemmatised(spark, base_dir, inputs.clean_comments(spark, base_dir))
-    occ = tokens.vector_lookup(tokens.explode_tokens(lem, "id", "lemmas"), read_table(spark, base_dir, "word_vectors"))
-    return tokens.mean_vectors(lem, occ)
+    occ = tokens.explode_tokens(lem, "id", "lemmas", keep_empty=True)
+    return tokens.mean_vectors(tokens.vector_lookup(occ, read_table(spark, base_dir, "word_vectors")))
 
 
 def lexicon_labels(spark: SparkSession, base_dir: str, clean: DataFrame) -> DataFrame:
     lem = lemmatised(spark, base_dir, clean)
-    occ = tokens.explode_tokens(lem, "id", "lemmas")
-    return tokens.lexicon_scores(lem, occ, read_table(spark, base_dir, "sentiment_lexicon"))
+    occ = tokens.explode_tokens(lem, "id", "lemmas", keep_empty=True)
+    return tokens.lexicon_scores(occ, read_table(spark, base_dir, "sentiment_lexicon"))
 
 
 def lexicon_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
