@@ -42,20 +42,29 @@ def daily_activity_top_communities(spark: SparkSession, base_dir: str, out_dir:
 
     The report is written newest day first and the rows are read back from it.
     """
-    daily = daily_replies_by_rank(inputs.topical_submissions(spark, base_dir), 3)
+    subs = inputs.topical_submission_stage(spark, base_dir, ["subreddit", "created_utc", "num_comments"])
+    daily = daily_replies_by_rank(subs, 3)
     path = out_dir or run_folder(spark, "daily_activity")
     write_csv(daily.orderBy(F.col("day").desc()), path, header=True)
     return read_csv(spark, path, DAILY_ACTIVITY_SCHEMA, header=True)
 
 
 def _author_replies(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    subs = inputs.topical_submissions(spark, base_dir)
+    subs = inputs.topical_submission_stage(spark, base_dir, ["id", "author", "subreddit", "title", "num_comments"])
     top3 = top_groups(subs, "subreddit", 3)
     in_top = in_top_groups(subs, top3, "subreddit").drop("rank")
     per_author = in_top.groupBy("author").agg(F.sum("num_comments").alias("replies"))
     return in_top, per_author
 
 
+def _ranked_authors(per_author: DataFrame, first_rank: int, last_rank: int) -> DataFrame:
+    order = [F.col("replies").desc_nulls_last(), F.col("author").asc_nulls_last()]
+    ranked = ranked_top(per_author, order, last_rank)
+    return ranked.filter(F.col("rank") >= first_rank).select(
+        F.col("rank").cast("int").alias("rank"), "author", F.col("replies").cast("bigint").alias("replies")
+    )
+
+
 def influential_authors(spark: SparkSession, base_dir: str, first_rank: int = 5, last_rank: int = 14) -> DataFrame:
     """Authors ranked by replies to their submissions in the three largest topical communities.
 
@@ -63,17 +72,13 @@ def influential_authors(spark: SparkSession, base_dir: str, first_rank: int = 5,
     deleted accounts and bots, which the analysis skips.
     """
     _, per_author = _author_replies(spark, base_dir)
-    order = [F.col("replies").desc_nulls_last(), F.col("author").asc_nulls_last()]
-    ranked = ranked_top(per_author, order, last_rank)
-    return ranked.filter(F.col("rank") >= first_rank).select(
-        F.col("rank").cast("int").alias("rank"), "author", F.col("replies").cast("bigint").alias("replies")
-    )
+    return _ranked_authors(per_author, first_rank, last_rank)
 
 
 def influential_author_top_posts(spark: SparkSession, base_dir: str, posts: int = 10) -> DataFrame:
     """Each influential author's most answered submissions in the three largest topical communities."""
-    in_top, _ = _author_replies(spark, base_dir)
-    authors = influential_authors(spark, base_dir).select(F.col("author").alias("_author"))
+    in_top, per_author = _author_replies(spark, base_dir)
+    authors = _ranked_authors(per_author, 5, 14).select(F.col("author").alias("_author"))
     # At most ten authors: broadcasting them is bounded by construction.
     theirs = in_top.join(F.broadcast(authors), in_top["author"].eqNullSafe(authors["_author"]), "left_semi")
     order = [F.col("num_comments").desc_nulls_last(), F.col("id").asc()]

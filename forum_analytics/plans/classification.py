@@ -45,7 +45,7 @@ class TitleData:
 
 def title_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topical submissions of the five largest topical communities, labelled by community and split by key."""
-    subs = inputs.topical_submissions(spark, base_dir)
+    subs = inputs.topical_submission_stage(spark, base_dir, ["id", "subreddit", "title"])
     top = top_groups(subs, "subreddit", TITLE_CLASSES).drop("rows", "rank")
     rows = subs.join(F.broadcast(top), "subreddit").select("id", F.col("subreddit").alias("label"), "title")
     return classify.keyed_split(rows, "id", TITLE_TEST_PERCENT)

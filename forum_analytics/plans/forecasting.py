@@ -57,7 +57,7 @@ def price_series(spark: SparkSession, base_dir: str, ticker: str = PRICE_TICKER)
 
 def activity_price_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """``(day, act1, act2, act3, close, volume)`` for every calendar day of the span."""
-    subs = inputs.topical_submissions(spark, base_dir)
+    subs = inputs.topical_submission_stage(spark, base_dir, ["subreddit", "created_utc", "num_comments"])
     top = top_groups(subs, "subreddit", 3).drop("rows")
     daily = daily_activity_series(subs, top)
     wide = daily.groupBy("day").agg(*[F.sum(F.when(F.col("rank") == r, F.col("replies"))).alias(f"act{r}")
@@ -253,7 +253,7 @@ def interpolate_price_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _community_panels(spark: SparkSession, base_dir: str, n: int | None) -> DataFrame:
     """``(subreddit, pos, day, act, close)`` for the ``n`` largest topical communities (all when None)."""
-    subs = inputs.topical_submissions(spark, base_dir)
+    subs = inputs.topical_submission_stage(spark, base_dir, ["subreddit", "created_utc", "num_comments"])
     if n is None:
         comms = subs.select("subreddit").distinct()
     else:

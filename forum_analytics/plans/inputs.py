@@ -20,6 +20,22 @@ def topical_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus.topical_submissions(submissions(spark, base_dir))
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Materialise a stage that a job reads more than once, cutting its lineage.
+
+    The rows are written once to the session's reliable checkpoint folder, so
+    a job that ranks communities and then filters by the ranking shuffles the
+    archive once; a lost executor re-reads the written files instead of
+    recomputing the deduplication.
+    """
+    return df.checkpoint(eager=True)
+
+
+def topical_submission_stage(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
+    """The listed columns of the topical submissions, materialised for jobs that read them twice."""
+    return staged(topical_submissions(spark, base_dir).select(*columns))
+
+
 def topical_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus.topical_comments(comments(spark, base_dir), topical_submissions(spark, base_dir))
 
