@@ -14,12 +14,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.functions.text import word_tokens
-from forum_analytics.operators.terms import document_term_counts, vocabulary
+from forum_analytics.operators.terms import document_term_counts
 
 # Words left out of title terms: link fragments and the commonest article.
 TITLE_STOP_WORDS = ("http", "https", "amp", "rt", "t", "c", "the")
@@ -183,8 +182,3 @@ def assemble(df: DataFrame, inputs: Sequence[str], out_col: str = "features") ->
     return VectorAssembler(inputCols=list(inputs), outputCol=out_col, handleInvalid="keep").transform(df)
 
 
-__all__ = [
-    "NaiveBayesModel", "TITLE_STOP_WORDS", "assemble", "collect_classes", "collect_vocabulary", "count_vectors",
-    "document_term_counts", "fit_forest", "fit_logistic", "keyed_split", "label_index", "md5_bucket",
-    "predicted_labels", "title_terms", "vector_to_array", "vocabulary",
-]
