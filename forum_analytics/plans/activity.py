@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from forum_analytics.functions.time import utc_day
 from forum_analytics.operators.corpus import in_top_groups, top_groups
 from forum_analytics.operators.ranking import ranked_top, top_n_per_group
+from forum_analytics.operators.reports import pivot_series
 from forum_analytics.plans import inputs
 from forum_analytics.session import run_folder
 from forum_analytics.sources import read_csv, write_csv
@@ -31,10 +32,10 @@ def daily_replies_by_rank(topical_subs: DataFrame, n: int = 3) -> DataFrame:
     """
     top = top_groups(topical_subs, "subreddit", n)
     rows = in_top_groups(topical_subs.select("subreddit", "created_utc", "num_comments"), top, "subreddit")
-    replies = F.coalesce(F.col("num_comments"), F.lit(0))
-    return rows.groupBy(utc_day("created_utc").alias("day")).agg(
-        *[F.sum(F.when(F.col("rank") == r, replies)).alias(f"rank{r}_replies") for r in range(1, n + 1)]
-    )
+    rows = rows.select(utc_day("created_utc").alias("day"), "rank",
+                       F.coalesce(F.col("num_comments"), F.lit(0)).alias("replies"))
+    return pivot_series(rows, "day", "rank", "replies", list(range(1, n + 1)),
+                        names=[f"rank{r}_replies" for r in range(1, n + 1)])
 
 
 def daily_activity_top_communities(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

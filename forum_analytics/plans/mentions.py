@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forum_analytics.functions.time import utc_day, utc_month, utc_year
 from forum_analytics.operators.keywords import load_dictionary, tag_topics, topic_long
+from forum_analytics.operators.reports import share_of_total, topic_counts_by
 from forum_analytics.plans import inputs
 
 
@@ -14,18 +15,11 @@ def _dictionary(spark: SparkSession, base_dir: str, name: str) -> dict[str, list
     return load_dictionary(inputs.keywords(spark, base_dir), name)
 
 
-def _topic_sums(df: DataFrame, keys: list, topics: list[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(F.col("m_" + t)).alias("m_" + t) for t in topics])
-
-
 def game_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topical submissions per UTC day whose title mentions each game."""
     topics = _dictionary(spark, base_dir, "games")
     subs = inputs.topical_submissions(spark, base_dir).select("created_utc", "title")
-    tagged = tag_topics(subs, "title", topics, prefix="m_")
-    daily = _topic_sums(tagged, [utc_day("created_utc").alias("day")], list(topics))
-    out = topic_long(daily, ["day"], list(topics), prefix="m_", value_col="submissions")
-    return out.select("day", "topic", F.col("submissions").cast("bigint"))
+    return topic_counts_by(subs, "title", topics, [utc_day("created_utc").alias("day")], out="submissions")
 
 
 def topic_flags_whole_word(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,48 +31,37 @@ def topic_flags_whole_word(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("id", "topic", F.col("flag").cast("int"))
 
 
-def _ranked_totals(df: DataFrame, topics: list[str], count_col: str) -> DataFrame:
-    totals = df.agg(*[F.sum(F.col("m_" + t)).alias("m_" + t) for t in topics])
-    long = topic_long(totals, [], topics, prefix="m_", value_col=count_col)
-    long = long.withColumn(count_col, F.coalesce(F.col(count_col), F.lit(0)).cast("bigint"))
+def _ranked_totals(df: DataFrame, topics: dict[str, list[str]], count_col: str) -> DataFrame:
+    long = topic_counts_by(df, "body", topics, [], out=count_col)
     # One row per topic: the window ranks a dictionary-sized table.
     w = Window.orderBy(F.col(count_col).desc(), F.col("topic").asc())
-    return long.withColumn("rank", F.row_number().over(w))
+    return long.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def family_mention_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cleaned topical comments mentioning each creature family, largest first."""
     topics = _dictionary(spark, base_dir, "families")
-    tagged = tag_topics(inputs.clean_comments(spark, base_dir).select("body"), "body", topics, prefix="m_")
-    ranked = _ranked_totals(tagged, list(topics), "comments")
-    return ranked.select(F.col("rank").cast("int"), "topic", "comments")
+    ranked = _ranked_totals(inputs.clean_comments(spark, base_dir).select("body"), topics, "comments")
+    return ranked.select("rank", "topic", "comments")
 
 
 def family_mentions_by_community_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Family mentions in cleaned topical comments per community and UTC year."""
     topics = _dictionary(spark, base_dir, "families")
     clean = inputs.clean_comments(spark, base_dir).select("subreddit", "created_utc", "body")
-    tagged = tag_topics(clean, "body", topics, prefix="m_")
-    sums = _topic_sums(tagged, ["subreddit", utc_year("created_utc").alias("year")], list(topics))
-    out = topic_long(sums, ["subreddit", "year"], list(topics), prefix="m_", value_col="comments")
-    return out.select("subreddit", F.col("year").cast("int"), "topic", F.col("comments").cast("bigint"))
+    out = topic_counts_by(clean, "body", topics, ["subreddit", utc_year("created_utc").alias("year")], out="comments")
+    return out.select("subreddit", F.col("year").cast("int"), "topic", "comments")
 
 
 def legend_mentions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topical comments per UTC month mentioning each legendary creature."""
     topics = _dictionary(spark, base_dir, "legends")
     comm = inputs.topical_comments(spark, base_dir).select("created_utc", "body")
-    tagged = tag_topics(comm, "body", topics, prefix="m_")
-    sums = _topic_sums(tagged, [utc_month("created_utc").alias("month")], list(topics))
-    out = topic_long(sums, ["month"], list(topics), prefix="m_", value_col="comments")
-    return out.select("month", "topic", F.col("comments").cast("bigint"))
+    return topic_counts_by(comm, "body", topics, [utc_month("created_utc").alias("month")], out="comments")
 
 
 def variant_mention_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each variant form's share of all variant mentions in topical comments, in percent."""
     topics = _dictionary(spark, base_dir, "variants")
-    tagged = tag_topics(inputs.topical_comments(spark, base_dir).select("body"), "body", topics, prefix="m_")
-    ranked = _ranked_totals(tagged, list(topics), "comments")
-    total = F.sum("comments").over(Window.partitionBy())
-    share = F.bround(F.try_divide(F.col("comments") * 100.0, total.cast("double")), 3)
-    return ranked.select(F.col("rank").cast("int"), "topic", "comments", share.alias("proportion"))
+    ranked = _ranked_totals(inputs.topical_comments(spark, base_dir).select("body"), topics, "comments")
+    return share_of_total(ranked, "comments", out="proportion").select("rank", "topic", "comments", "proportion")

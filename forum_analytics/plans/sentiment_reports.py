@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.functions.text import remove_stop_words, word_tokens
-from forum_analytics.functions.time import utc_day, utc_month
+from forum_analytics.functions.time import utc_day
 from forum_analytics.operators.corpus import SENTIMENTS, top_groups
-from forum_analytics.operators.keywords import load_dictionary, mention_flag, tag_topics, topic_long
+from forum_analytics.operators.keywords import load_dictionary, tag_topics, topic_long
 from forum_analytics.operators.ranking import top_n_per_group
+from forum_analytics.operators.reports import (
+    count_by,
+    label_crosstab,
+    label_ratio,
+    label_timeline,
+    pivot_series,
+    share_of_total,
+    topic_label_timeline,
+)
 from forum_analytics.plans import inputs
 
 
@@ -29,17 +38,15 @@ def _label_grid(spark: SparkSession) -> DataFrame:
 
 def overall_sentiment_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each sentiment label among labelled topical comments, in percent (3 places, half to even)."""
-    counts = inputs.labelled_comments(spark, base_dir).groupBy("sentiment").agg(F.count(F.lit(1)).alias("comments"))
+    counts = count_by(inputs.labelled_comments(spark, base_dir), ["sentiment"], out="comments")
     full = _label_grid(spark).join(counts, "sentiment", "left").withColumn(
         "comments", F.coalesce("comments", F.lit(0)).cast("bigint"))
-    total = F.sum("comments").over(Window.partitionBy())
-    pct = F.bround(F.try_divide(F.col("comments") * 100.0, F.nullif(total, F.lit(0)).cast("double")), 3)
-    return full.select("sentiment", "comments", pct.alias("percent"))
+    return share_of_total(full, "comments", out="percent")
 
 
 def sentiment_by_community(spark: SparkSession, base_dir: str) -> DataFrame:
     """Community by sentiment counts, ranked by the positive count."""
-    counts = inputs.labelled_comments(spark, base_dir).groupBy("subreddit").agg(*_label_counts())
+    counts = label_crosstab(inputs.labelled_comments(spark, base_dir), "subreddit", "sentiment", SENTIMENTS)
     # One row per community: ranking an aggregate, not the comments.
     w = Window.orderBy(F.col("positive").desc(), F.col("subreddit").asc())
     return counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -47,16 +54,13 @@ def sentiment_by_community(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sentiment_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of each sentiment label per UTC month."""
-    lab = inputs.labelled_comments(spark, base_dir)
-    return lab.groupBy(utc_month("created_utc").alias("month")).agg(*_label_counts())
+    return label_timeline(inputs.labelled_comments(spark, base_dir), "created_utc", "sentiment", SENTIMENTS,
+                          grain="month", period="month")
 
 
 def positive_ratio(df: DataFrame, keys: list) -> DataFrame:
     """positive / (positive + negative) per key; neutral ignored, keys lacking either side dropped."""
-    counts = df.groupBy(*keys).agg(F.count_if(F.col("sentiment") == "positive").alias("positive"),
-                                   F.count_if(F.col("sentiment") == "negative").alias("negative"))
-    counts = counts.filter((F.col("positive") > 0) & (F.col("negative") > 0))
-    return counts.withColumn("ratio", F.col("positive") / (F.col("positive") + F.col("negative")))
+    return label_ratio(df, keys, "sentiment", "positive", "negative")
 
 
 def daily_positive_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,12 +72,12 @@ def daily_positive_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_positive_ratio_wide(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Daily positive ratio of the ``n`` most labelled communities, one column per community rank."""
     lab = inputs.labelled_comments(spark, base_dir).select("created_utc", "subreddit", "sentiment")
+    lab = inputs.staged(lab)
     top = top_groups(lab, "subreddit", n).drop("rows")
     ranked = lab.join(F.broadcast(top), "subreddit")
     ratios = positive_ratio(ranked, [utc_day("created_utc").alias("day"), "rank"])
-    return ratios.groupBy("day").agg(
-        *[F.max(F.when(F.col("rank") == r, F.col("ratio"))).alias(f"rank{r}_ratio") for r in range(1, n + 1)]
-    )
+    return pivot_series(ratios, "day", "rank", "ratio", list(range(1, n + 1)),
+                        names=[f"rank{r}_ratio" for r in range(1, n + 1)])
 
 
 def score_by_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,8 +107,8 @@ def show_sentiment_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily labelled comments mentioning the animated show, per sentiment label."""
     topics = load_dictionary(inputs.keywords(spark, base_dir), "show")
     lab = inputs.labelled_comments(spark, base_dir).select("created_utc", "sentiment", "body")
-    flagged = lab.withColumn("_show", mention_flag("body", topics.get("show", [])) == 1)
-    return flagged.groupBy(utc_day("created_utc").alias("day")).agg(*_label_counts(where=F.col("_show")))
+    return topic_label_timeline(lab, "created_utc", "body", topics.get("show", []), "sentiment", SENTIMENTS,
+                                grain="day", period="day")
 
 
 def top_scored_by_label(lab: DataFrame, n: int = 10_000) -> DataFrame:
