@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forum_analytics.operators import corpus
+from forum_analytics.session import checkpointed
 from forum_analytics.sources import read_table
 
 
@@ -28,7 +29,7 @@ def staged(df: DataFrame) -> DataFrame:
     archive once; a lost executor re-reads the written files instead of
     recomputing the deduplication.
     """
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def topical_submission_stage(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
