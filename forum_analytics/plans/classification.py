@@ -154,7 +154,7 @@ def title_classifier_cross_validation(spark: SparkSession, base_dir: str, folds:
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
                                                   metricName="weightedFMeasure")
     cv = CrossValidator(estimator=lr, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
-                        numFolds=folds, parallelism=4, seed=SEED)
+                        numFolds=folds, parallelism=8, seed=SEED)
     try:
         cv_model = cv.fit(train)
     finally:
