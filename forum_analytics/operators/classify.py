@@ -40,6 +40,22 @@ def keyed_split(df: DataFrame, key: str, test_percent: int) -> DataFrame:
     return df.withColumn("split", F.when(md5_bucket(key, 100) < test_percent, "test").otherwise("train"))
 
 
+def split_train_test(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 100,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Train and test rows.
+
+    With ``key`` the split comes from an MD5 bucket of the key, so it does not
+    depend on partitioning or on the run; without it, a seeded ``randomSplit``.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    test_percent = int(round(100 * weights[1] / sum(weights)))
+    marked = keyed_split(df, key, test_percent)
+    return (marked.filter(F.col("split") == "train").drop("split"),
+            marked.filter(F.col("split") == "test").drop("split"))
+
+
 def title_terms(title: str | Column) -> Column:
     """Lowercased ASCII word pieces of a title without the title stop words."""
     return F.filter(word_tokens(title), lambda x: ~x.isin(list(TITLE_STOP_WORDS)))

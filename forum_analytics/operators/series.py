@@ -98,3 +98,13 @@ def restore_levels(diffs: DataFrame, last_level: DataFrame, keys: Sequence[str],
     w = Window.partitionBy(*keys, series_col).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = diffs.join(last_level, [*keys, series_col])
     return joined.withColumn("level", F.col("level0") + F.sum(value_col).over(w))
+
+
+def holdout_tail(df: DataFrame, keys: Sequence[str], order: str, n: int = 10, out: str = "split") -> DataFrame:
+    """Mark each series' last ``n`` rows 'test' and the rest 'train'.
+
+    The descending row number is computed per key over one series, whose
+    length is bounded by the time grid.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn(out, F.when(F.row_number().over(w) <= n, "test").otherwise("train"))

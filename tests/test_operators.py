@@ -158,3 +158,23 @@ def test_stage_writer_refuses_its_own_input(spark, tmp_path):
 def test_comment_schema_is_declared():
     assert [f.name for f in COMMENT_SCHEMA] == ["id", "link_id", "parent_id", "author", "created_utc",
                                                 "retrieved_on", "subreddit", "body", "score", "controversiality"]
+
+
+def test_keyed_split_is_disjoint_and_complete(spark):
+    from forum_analytics.operators.classify import split_train_test
+
+    df = spark.createDataFrame([(f"id{i}",) for i in range(500)], "id string")
+    train, test = split_train_test(df, (0.7, 0.3), key="id")
+    assert train.count() + test.count() == 500
+    assert train.join(test, "id").count() == 0
+    again, _ = split_train_test(df.repartition(7), (0.7, 0.3), key="id")
+    assert again.exceptAll(train).count() == 0
+
+
+def test_holdout_tail_marks_last_rows(spark):
+    from forum_analytics.operators.series import holdout_tail
+
+    df = spark.createDataFrame([("a", t) for t in range(5)] + [("b", t) for t in range(2)], "k string, t int")
+    got = {(r.k, r.t): r.split for r in holdout_tail(df, ["k"], "t", 2).collect()}
+    assert [got[("a", t)] for t in range(5)] == ["train"] * 3 + ["test"] * 2
+    assert [got[("b", t)] for t in range(2)] == ["test", "test"]
