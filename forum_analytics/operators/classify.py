@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.functions.text import word_tokens
+from forum_analytics.operators.joins import bounded_broadcast
 from forum_analytics.operators.terms import document_term_counts
 
 # Words left out of title terms: link fragments and the commonest article.
@@ -126,7 +127,7 @@ class NaiveBayesModel:
         in_vocab = doc_terms.join(F.broadcast(self.vocab), "term")
         sizes = in_vocab.groupBy(id_col).agg(F.sum("term_count").alias("_x"))
         # Terms a class has seen add (log_count - ln(smoothing)) on top of the floor.
-        seen = in_vocab.join(F.broadcast(self.weights), "term").groupBy(id_col).agg(
+        seen = in_vocab.join(bounded_broadcast(self.weights), "term").groupBy(id_col).agg(
             *[F.sum(F.when(F.col("label") == c["label"], F.col("term_count") * (F.col("log_count") - log_floor)))
               .alias(f"_s{c['label_index']}") for c in classes]
         )

@@ -18,6 +18,7 @@ from forum_analytics.operators.evaluation import (
     confusion_matrix,
     model_summary,
 )
+from forum_analytics.operators.joins import bounded_broadcast
 from forum_analytics.operators.keywords import load_dictionary, tag_topics
 from forum_analytics.operators.terms import vocabulary
 from forum_analytics.plans import inputs
@@ -243,7 +244,7 @@ def _index_by_count(df: DataFrame, col: str, out: str) -> DataFrame:
 def mention_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tabular features for predicting sentiment: community index, score and six mention flags."""
     rows, order = _mention_rows(spark, base_dir)
-    comm = F.broadcast(_index_by_count(rows, "subreddit", "community_index"))
+    comm = bounded_broadcast(_index_by_count(rows, "subreddit", "community_index"))
     lab = F.broadcast(_index_by_count(rows, "sentiment", "label_index"))
     out = rows.join(comm, "subreddit").join(lab, "sentiment")
     return out.select("id", F.col("community_index").cast("int"), "score",
@@ -265,7 +266,7 @@ def prepare_mentions(spark: SparkSession, base_dir: str) -> MentionData:
     comm_index = _index_by_count(train_rows, "subreddit", "community_index")
     n_comm = comm_index.count()
     index = classify.label_index(train_rows.select(F.col("sentiment").alias("label")))
-    rows = rows.join(F.broadcast(comm_index), "subreddit", "left")
+    rows = rows.join(bounded_broadcast(comm_index), "subreddit", "left")
     indicators = [(F.col("community_index") == i).cast("double") for i in range(max(n_comm - 1, 0))]
     rows = rows.select("id", "split", F.col("sentiment").alias("label"),
                        *[F.coalesce(c, F.lit(0.0)).alias(f"c_{i}") for i, c in enumerate(indicators)],

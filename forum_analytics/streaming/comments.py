@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forum_analytics.functions.time import utc_day, utc_timestamp
+from forum_analytics.operators.joins import bounded_broadcast
 from forum_analytics.operators.keywords import load_dictionary, mention_flag
 from forum_analytics.operators.sessions import sessionize
 from forum_analytics.sources.tables import COMMENT_SCHEMA
@@ -71,7 +72,8 @@ def hourly_view(topical_communities: DataFrame) -> Callable[[SparkSession, str],
     hour = utc_timestamp(F.col("created_utc") - F.pmod(F.col("created_utc"), F.lit(3600)))
 
     def compute(rows: DataFrame) -> DataFrame:
-        topical = rows.join(F.broadcast(topical_communities.select("subreddit").distinct()), "subreddit", "left_semi")
+        names = bounded_broadcast(topical_communities.select("subreddit").distinct())
+        topical = rows.join(names, "subreddit", "left_semi")
         return topical.groupBy("window_start", "subreddit").agg(F.count_distinct("id").alias("comments"))
 
     return lambda spark, path: MaintainedView(spark, path, {"window_start": hour}, compute)
