@@ -73,12 +73,17 @@ def _last_non_empty(arr: Column) -> Column:
     return F.coalesce(F.array_max(positions), F.lit(0))
 
 
-def word_tokens(c: str | Column) -> Column:
-    """Lowercase and split at every character that is not an ASCII letter, digit or underscore.
+# Split pattern of ``word_tokens``: any character that is not an ASCII letter, digit or underscore.
+ASCII_NON_WORD = r"[^A-Za-z0-9_]"
 
-    Empty pieces are dropped, so 'Café' gives 'caf'.
+
+def word_tokens(c: str | Column, pattern: str = ASCII_NON_WORD) -> Column:
+    """Lowercase, split at every match of ``pattern`` and drop empty pieces.
+
+    With the default pattern 'Café' gives 'caf'; pass ``[^\\p{L}\\p{Nd}_]`` to keep
+    accented letters.
     """
-    return F.filter(F.split(F.lower(_col(c)), r"[^A-Za-z0-9_]", -1), lambda x: x != "")
+    return F.filter(F.split(F.lower(_col(c)), pattern, -1), lambda x: x != "")
 
 
 def letters_only_tokens(c: str | Column) -> Column:

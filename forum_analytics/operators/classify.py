@@ -195,6 +195,13 @@ def predicted_labels(predictions: DataFrame, index: DataFrame, out_col: str = "p
     return predictions.join(idx, "prediction", "left")
 
 
+def indicator_columns(df: DataFrame, index_col: str, size: int, prefix: str) -> tuple[DataFrame, list[str]]:
+    """0/1 columns for indices ``0..size-2`` (the last category is dropped; unknown or null is all 0)."""
+    names = [f"{prefix}{i}" for i in range(max(size - 1, 0))]
+    out = df.withColumns({n: F.coalesce((F.col(index_col) == i).cast("double"), F.lit(0.0)) for i, n in enumerate(names)})
+    return out, names
+
+
 def assemble(df: DataFrame, inputs: Sequence[str], out_col: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol=out_col, handleInvalid="keep").transform(df)
 

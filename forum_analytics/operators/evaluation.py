@@ -121,3 +121,20 @@ def model_summary(pred: DataFrame, index: DataFrame, classes: Sequence[str], mod
         F.lit(model).alias("model"),
         *[F.max(F.when(F.col("m") == m, F.col("v"))).alias(m) for m in ("accuracy", "precision", "recall", "f1", "auc")]
     )
+
+
+def one_vs_rest_auc(predictions: DataFrame, label_index: str, probability: str, positive: int) -> float:
+    """ROC AUC of class ``positive`` against the rest, ranked by its predicted probability.
+
+    MLlib's evaluator sorts the scores in a distributed job (no binning with
+    ``numBins=0``); only the area comes back.
+    """
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+
+    scored = predictions.select(
+        (F.col(label_index) == positive).cast("double").alias("_y"),
+        vector_to_array(probability)[positive].alias("_s"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="_s", labelCol="_y", metricName="areaUnderROC",
+                                              numBins=0)
+    return float(evaluator.evaluate(scored))

@@ -55,18 +55,22 @@ def load_dictionary(keywords: DataFrame, dictionary: str) -> dict[str, list[str]
 
 
 def mention_flag(text: str | Column, keywords: Sequence[str], whole_word: bool = False,
-                 null_as_zero: bool = True) -> Column:
-    """1 when the text mentions any keyword, else 0; null text gives 0 (or null)."""
+                 null_as_zero: bool = True, regex: bool = False) -> Column:
+    """1 when the text mentions any keyword, else 0; null text gives 0 (or null).
+
+    With ``regex`` the keywords are Java regular expressions used as given.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    flag = c.rlike(topic_pattern(keywords, whole_word)).cast("int")
+    pattern = "(?:" + "|".join(keywords) + ")" if regex else topic_pattern(keywords, whole_word)
+    flag = c.rlike(pattern).cast("int")
     return F.coalesce(flag, F.lit(0)) if null_as_zero else flag
 
 
 def tag_topics(df: DataFrame, text: str, topics: Mapping[str, Sequence[str]], prefix: str = "",
-               whole_word: bool = False, null_as_zero: bool = True) -> DataFrame:
+               whole_word: bool = False, null_as_zero: bool = True, regex: bool = False) -> DataFrame:
     """Add one 0/1 column per topic, named ``prefix + topic``, in one projection."""
     return df.withColumns(
-        {prefix + t: mention_flag(text, kws, whole_word, null_as_zero) for t, kws in topics.items()}
+        {prefix + t: mention_flag(text, kws, whole_word, null_as_zero, regex) for t, kws in topics.items()}
     )
 
 

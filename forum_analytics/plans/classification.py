@@ -267,12 +267,11 @@ def prepare_mentions(spark: SparkSession, base_dir: str) -> MentionData:
     n_comm = comm_index.count()
     index = classify.label_index(train_rows.select(F.col("sentiment").alias("label")))
     rows = rows.join(bounded_broadcast(comm_index), "subreddit", "left")
-    indicators = [(F.col("community_index") == i).cast("double") for i in range(max(n_comm - 1, 0))]
-    rows = rows.select("id", "split", F.col("sentiment").alias("label"),
-                       *[F.coalesce(c, F.lit(0.0)).alias(f"c_{i}") for i, c in enumerate(indicators)],
+    rows, indicators = classify.indicator_columns(rows, "community_index", n_comm, "c_")
+    rows = rows.select("id", "split", F.col("sentiment").alias("label"), *indicators,
                        F.col("score").cast("double").alias("score_d"),
                        *[F.col("f_" + t).cast("double") for t in order])
-    feature_cols = [f"c_{i}" for i in range(len(indicators))] + ["score_d"] + ["f_" + t for t in order]
+    feature_cols = indicators + ["score_d"] + ["f_" + t for t in order]
     feats = classify.assemble(rows, feature_cols)
     idx = F.broadcast(index.select("label", F.col("label_index").cast("double")))
     train = feats.filter(F.col("split") == "train").join(idx, "label")

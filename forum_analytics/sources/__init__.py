@@ -4,6 +4,7 @@ from forum_analytics.sources.tables import (
     COMMENT_SCHEMA,
     PRICE_SCHEMA,
     SUBMISSION_SCHEMA,
+    read_parquet,
     read_table,
 )
 from forum_analytics.sources.sinks import (
@@ -16,6 +17,7 @@ __all__ = [
     "COMMENT_SCHEMA",
     "PRICE_SCHEMA",
     "SUBMISSION_SCHEMA",
+    "read_parquet",
     "read_table",
     "read_csv",
     "write_csv",

@@ -77,6 +77,15 @@ def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error"
     df.write.mode(mode).options(**_CSV_WRITE).option("header", str(header).lower()).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read CSV written by ``write_csv`` with a declared schema."""
-    return spark.read.options(**_CSV_READ).option("header", str(header).lower()).schema(schema).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, header: bool = True) -> DataFrame:
+    """Read CSV written by ``write_csv``.
+
+    Give a schema wherever one is known; without it a headed file gets
+    inferred types and a headerless one string columns ``_c0, _c1, ...``.
+    """
+    reader = spark.read.options(**_CSV_READ).option("header", str(header).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    elif header:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)

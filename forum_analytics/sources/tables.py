@@ -90,3 +90,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base_dir, name))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Scan a Parquet file or folder at any path, optionally with a declared schema."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)

@@ -178,3 +178,31 @@ def test_holdout_tail_marks_last_rows(spark):
     got = {(r.k, r.t): r.split for r in holdout_tail(df, ["k"], "t", 2).collect()}
     assert [got[("a", t)] for t in range(5)] == ["train"] * 3 + ["test"] * 2
     assert [got[("b", t)] for t in range(2)] == ["test", "test"]
+
+
+def test_one_vs_rest_auc_on_probabilities(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rows = [(0.0, Vectors.dense([0.9, 0.1])), (0.0, Vectors.dense([0.6, 0.4])),
+            (1.0, Vectors.dense([0.3, 0.7])), (1.0, Vectors.dense([0.65, 0.35]))]
+    df = spark.createDataFrame(rows, ["label_index", "probability"])
+    # Scores of class 1: positives 0.7 and 0.35, negatives 0.1 and 0.4: three of four pairs ordered.
+    assert evaluation.one_vs_rest_auc(df, "label_index", "probability", 1) == pytest.approx(0.75)
+
+
+def test_regex_topics_and_custom_token_pattern(spark):
+    from forum_analytics.functions.text import word_tokens
+
+    df = spark.createDataFrame([("Dynamax time",), ("max",)], "t string")
+    assert [r[0] for r in df.select(keywords.mention_flag("t", ["(?i)dyna?max"], regex=True)).collect()] == [1, 0]
+    one = spark.createDataFrame([("Café au lait",)], "t string")
+    assert one.select(word_tokens("t", r"[^\p{L}\p{Nd}_]")).first()[0] == ["café", "au", "lait"]
+
+
+def test_indicator_columns_drop_the_last_category(spark):
+    from forum_analytics.operators.classify import indicator_columns
+
+    df = spark.createDataFrame([(0,), (1,), (2,), (None,)], "i int")
+    out, names = indicator_columns(df, "i", 3, "c_")
+    assert names == ["c_0", "c_1"]
+    assert [tuple(r) for r in out.select(*names).collect()] == [(1.0, 0.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
