@@ -206,3 +206,16 @@ def test_indicator_columns_drop_the_last_category(spark):
     out, names = indicator_columns(df, "i", 3, "c_")
     assert names == ["c_0", "c_1"]
     assert [tuple(r) for r in out.select(*names).collect()] == [(1.0, 0.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
+
+
+def test_current_versions_and_top_n_ignore_partitioning(spark, sf_small):
+    from forum_analytics.sources import read_table
+
+    raw = read_table(spark, sf_small, "post_comments")
+    a = corpus.current_versions(raw.coalesce(1))
+    b = corpus.current_versions(raw.repartition(17, "subreddit"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
+    x = top_n_per_group(a, ["subreddit"], order, 5, salt_key="id")
+    y = top_n_per_group(b.repartition(3), ["subreddit"], order, 5, salt_key="id")
+    assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0

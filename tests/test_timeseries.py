@@ -195,3 +195,29 @@ def test_chi2_and_adf_tables():
     assert stats.chi2_sf(14.067140449340169, 7) == pytest.approx(0.05, abs=1e-9)
     assert stats.adf_p_value_constant(-2.86) == pytest.approx(0.05, abs=0.002)
     assert stats.adf_p_value_constant(5.0) == 1.0
+
+
+def test_random_walk_levels_are_not_stationary_and_cointegrate_with_a_noisy_copy(spark):
+    rng = np.random.default_rng(11)
+    walk = np.cumsum(rng.normal(size=500))
+    noisy = walk + rng.normal(scale=0.5, size=500)
+    rows = [("p", t, float(walk[t]), float(noisy[t])) for t in range(500)]
+    df = spark.createDataFrame(rows, "panel string, pos int, a double, b double")
+    long = df.select("panel", "pos", F.lit("a").alias("series"), F.col("a").alias("value"))
+    level = ts.adf_tests(long, ["panel", "series"], "pos", "value", 500).first()
+    diffs = difference(df, ["panel"], "pos", ["a"]).select("panel", "pos", F.lit("a").alias("series"),
+                                                           F.col("a").alias("value"))
+    diff = ts.adf_tests(diffs, ["panel", "series"], "pos", "value", 499).first()
+    assert level.p_value >= 0.05
+    assert diff.p_value < 0.05
+    trace = sorted(ts.johansen_trace(df, ["panel"], "pos", ["a", "b"], 1).collect(), key=lambda r: r.rank)
+    assert trace[0].reject and not trace[1].reject
+
+
+def test_results_do_not_depend_on_partitioning(spark, panel):
+    train = forecasting._training(panel)
+    one = sorted(tuple(r) for r in ts.granger_matrix(train.coalesce(1), ["panel"], "pos", ["close", "volume"], 3).collect())
+    many = sorted(tuple(r) for r in ts.granger_matrix(train.repartition(13), ["panel"], "pos", ["close", "volume"], 3)
+                  .collect())
+    assert [r[:3] for r in one] == [r[:3] for r in many]
+    assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(one, many))
