@@ -48,9 +48,16 @@ def comment_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def tfidf_rows(clean: DataFrame, vocab_size: int = 10_000, min_df: int = 5) -> DataFrame:
-    doc_terms = terms.document_term_counts(clean.select("id", "body"), "id", whitespace_tokens("body"))
+    """TF-IDF rows of the cleaned comments.
+
+    The tokenised documents are materialised once: the document count, the
+    vocabulary and the weights all read that stage instead of deduplicating
+    the comment archive again.
+    """
+    docs = inputs.staged(clean.select("id", whitespace_tokens("body").alias("tokens")))
+    doc_terms = terms.document_term_counts(docs, "id", F.col("tokens"))
     vocab = terms.vocabulary(doc_terms, vocab_size, min_df)
-    return terms.tfidf(doc_terms, vocab, clean.count())
+    return terms.tfidf(doc_terms, vocab, docs.count())
 
 
 def tfidf_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
