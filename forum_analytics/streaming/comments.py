@@ -30,12 +30,14 @@ def comment_stream(spark: SparkSession, source_dir: str, files_per_batch: int =
 
 def run_comment_stream(spark: SparkSession, source_dir: str, state_dir: str,
                        views: dict[str, Callable[[SparkSession, str], MaintainedView]] | None = None,
-                       files_per_batch: int = 1) -> VersionLog:
-    """Process every comment file that has arrived, then stop; a later call resumes from the checkpoint.
+                       files_per_batch: int = 1, processing_time: str | None = None):
+    """Process arriving comment files; a later call resumes from the checkpoint.
 
     ``state_dir`` holds the checkpoint, the version log and the views.  Each
     micro-batch first lands in the log, then every view recomputes the units
-    the batch touched.
+    the batch touched.  Without ``processing_time`` the stream handles every
+    file that has arrived, stops and returns the log; with it (for example
+    ``"1 minute"``) the query keeps running and is returned to the caller.
     """
     state_dir = state_dir.rstrip("/")
     log = VersionLog(spark, f"{state_dir}/log")
@@ -52,12 +54,13 @@ def run_comment_stream(spark: SparkSession, source_dir: str, state_dir: str,
         finally:
             rows.unpersist()
 
-    query = (
+    writer = (
         comment_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
     )
+    if processing_time is not None:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return log
 
