@@ -262,50 +262,73 @@ def var_order_selection(panel: DataFrame, keys: Sequence[str], pos: str, series:
     return solve_groups(cells, [*keys, "p"], solve, schema)
 
 
-def fit_var(panel: DataFrame, keys: Sequence[str], pos: str, series: Sequence[str], lag: int = 8) -> DataFrame:
-    """Least-squares VAR(lag) with a constant: one row per (equation, term, lag) with coef, stderr, t and p.
-
-    Standard errors use the residual covariance with ``n - k*lag - 1``
-    degrees of freedom; p-values are two-sided from the standard normal.
+def fit_var(panel: DataFrame, keys: Sequence[str], pos: str, series: Sequence[str],
+            lag: int | Sequence[int] = 8) -> DataFrame:
+    """Least-squares VAR with a constant: one row per (equation, term, lag) with coef, stderr, t and p.
+
+    ``lag`` may list several orders; each is fitted on all its usable rows and
+    the rows carry the model's ``order``.  Standard errors use the residual
+    covariance with ``n - k*order - 1`` degrees of freedom; p-values are
+    two-sided from the standard normal.
     """
     keys, series = list(keys), list(series)
     k = len(series)
-    design = _lag_design(panel, keys, pos, series, [lag], lag)
+    orders = [lag] if isinstance(lag, int) else list(lag)
+    design = _lag_design(panel, keys, pos, series, orders, max(orders))
     cells = gram(design, [*keys, "p"])
     schema = T.StructType(_key_fields(panel, keys) + [
+        T.StructField("order", T.IntegerType()),
         T.StructField("equation", T.StringType()), T.StructField("term", T.StringType()),
         T.StructField("lag", T.IntegerType()), T.StructField("coef", T.DoubleType()),
         T.StructField("stderr", T.DoubleType()), T.StructField("t", T.DoubleType()),
         T.StructField("p_value", T.DoubleType())])
 
     def solve(key, pdf):
+        order = int(key[-1])
         mat = matrix_of(pdf)
         n = mat[0, 0]
-        x, y = _var_blocks(k, lag)
+        x, y = _var_blocks(k, order)
         inv = scaled_pinv(mat[np.ix_(x, x)])
         b, uu = ssr_multi(mat, x, y)
-        dof = n - k * lag - 1
-        terms = [("const", 0)] + [(series[i], j) for j in range(1, lag + 1) for i in range(k)]
+        dof = n - k * order - 1
+        terms = [("const", 0)] + [(series[i], j) for j in range(1, order + 1) for i in range(k)]
         rows = []
         for e, eq in enumerate(series):
-            sigma2 = uu[e, e] / dof
+            sigma2 = uu[e, e] / dof if dof > 0 else float("nan")
             for r, (term, lg) in enumerate(terms):
                 coef = float(b[r, e])
-                se = float(math.sqrt(max(sigma2 * inv[r, r], 0.0)))
+                se = float(math.sqrt(max(sigma2 * inv[r, r], 0.0))) if math.isfinite(sigma2) else float("nan")
                 t = coef / se if se > 0 else float("nan")
-                rows.append((*key[:-1], eq, term, lg, coef, se, t,
+                rows.append((*key[:-1], order, eq, term, lg, coef, se, t,
                              stats.normal_two_sided_p(t) if math.isfinite(t) else float("nan")))
         return rows
 
     return solve_groups(cells, [*keys, "p"], solve, schema)
 
 
+def fit_var_by_aic(panel: DataFrame, keys: Sequence[str], pos: str, series: Sequence[str],
+                   max_lag: int) -> DataFrame:
+    """For every panel, the VAR whose order has the lowest AIC on a common sample, fitted on its own rows.
+
+    Orders 1..max_lag are selected per panel (order 0, a constant only, is
+    not offered); one job fits all candidate orders of all panels and keeps
+    each panel's chosen one by a join on ``(keys, order)``.
+    """
+    keys = list(keys)
+    criteria = var_order_selection(panel, keys, pos, series, max_lag).filter(F.col("lag") > 0)
+    best = criteria.groupBy(*keys).agg(F.min(F.struct("aic", "lag")).alias("b")).select(
+        *keys, F.col("b.lag").alias("order"))
+    fits = fit_var(panel, keys, pos, series, list(range(1, max_lag + 1)))
+    return fits.join(best, [*keys, "order"], "left_semi")
+
+
 def forecast_var(coefs: DataFrame, tail: DataFrame, keys: Sequence[str], pos: str, series: Sequence[str],
                  lag: int, steps: int) -> DataFrame:
-    """Recursive forecasts of the next ``steps`` positions from each panel's last ``lag`` rows.
+    """Recursive forecasts of the next ``steps`` positions from each panel's last rows.
 
-    ``coefs`` are rows of ``fit_var``; ``tail`` holds the last ``lag`` rows of
-    each panel.  Both are small per panel and meet in one cogroup.  Returns
+    ``coefs`` are rows of ``fit_var``; each panel uses its own ``order`` when
+    the rows carry one, else ``lag``.  ``tail`` holds at least that many last
+    rows of each panel.  Both are small per panel and meet in one cogroup.  Returns
     ``(keys..., pos, series, forecast)`` in long form.
     """
     keys, series = list(keys), list(series)
@@ -318,8 +341,9 @@ def forecast_var(coefs: DataFrame, tail: DataFrame, keys: Sequence[str], pos: st
     def run(key, cpdf: pd.DataFrame, tpdf: pd.DataFrame) -> pd.DataFrame:
         if cpdf.empty or tpdf.empty:
             return pd.DataFrame(columns=names)
+        order = int(cpdf["order"].max()) if "order" in cpdf.columns else lag
         const = np.zeros(k)
-        a = np.zeros((lag, k, k))
+        a = np.zeros((max(order, 1), k, k))
         for row in cpdf.itertuples(index=False):
             e = series.index(row.equation)
             if row.term == "const":
@@ -333,7 +357,7 @@ def forecast_var(coefs: DataFrame, tail: DataFrame, keys: Sequence[str], pos: st
         rows = []
         for step in range(1, steps + 1):
             nxt = const.copy()
-            for j in range(1, lag + 1):
+            for j in range(1, order + 1):
                 nxt = nxt + a[j - 1] @ recent[-j]
             recent.append(nxt)
             for i, s in enumerate(series):

@@ -276,20 +276,23 @@ def per_community_granger_screen(spark: SparkSession, base_dir: str, n: int = 20
         "subreddit", "p_value", F.col("best_lag").cast("int"))
 
 
-def per_community_var_forecast(spark: SparkSession, base_dir: str, lag: int = 2) -> DataFrame:
+def per_community_var_forecast(spark: SparkSession, base_dir: str, max_lag: int = 4) -> DataFrame:
     """A separate activity-and-price VAR for every topical community, fitted and backtested in one job.
 
-    Each community's panel is differenced, fitted on training days, forecast
-    over the held-out days, restored to levels and scored per series.
+    Each community's panel is differenced; its order (1..``max_lag``) is the
+    lowest AIC on a common sample of its training days; the chosen model
+    forecasts the held-out days, which are restored to levels and scored per
+    series.  Every step runs for all communities at once.
     """
     panels = _community_panels(spark, base_dir, None)
     series = ["act", "close"]
     keys = ["subreddit"]
     train = _training(panels)
-    diffs = difference(train, keys, "pos", series)
-    coefs = ts.fit_var(diffs, keys, "pos", series, lag)
+    diffs = inputs.staged(difference(train, keys, "pos", series))
+    coefs = ts.fit_var_by_aic(diffs, keys, "pos", series, max_lag)
     last = _train_positions() - 1
-    fc = ts.forecast_var(coefs, diffs.filter(F.col("pos") > last - lag), keys, "pos", series, lag, HOLDOUT_DAYS)
+    fc = ts.forecast_var(coefs, diffs.filter(F.col("pos") > last - max_lag), keys, "pos", series, max_lag,
+                         HOLDOUT_DAYS)
     level0 = train.filter(F.col("pos") == last).select("subreddit", F.inline(F.array(*[
         F.struct(F.lit(s).alias("series"), F.col(s).alias("level0")) for s in series])))
     levels = restore_levels(fc, level0, keys, "pos", value_col="forecast")
@@ -297,8 +300,11 @@ def per_community_var_forecast(spark: SparkSession, base_dir: str, lag: int = 2)
         F.struct(F.lit(s).alias("series"), F.col(s).alias("actual")) for s in series])))
     rows = levels.join(actual, ["subreddit", "pos", "series"]).select(
         "subreddit", "series", F.col("level").alias("forecast"), "actual")
+    orders = coefs.select("subreddit", F.col("order")).distinct()
     scored = rows.withColumn("_k", F.concat_ws("\u0001", "subreddit", "series"))
     metrics = error_metrics(scored, key="_k")
     parts = F.split(F.col("_k"), "\u0001")
-    return metrics.select(parts[0].alias("subreddit"), parts[1].alias("series"),
-                          "mape", "me", "mae", "mpe", "rmse", "corr")
+    out = metrics.select(parts[0].alias("subreddit"), parts[1].alias("series"),
+                         "mape", "me", "mae", "mpe", "rmse", "corr")
+    return out.join(orders, "subreddit").select("subreddit", "series", "order", "mape", "me", "mae", "mpe",
+                                                "rmse", "corr")
