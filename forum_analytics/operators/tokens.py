@@ -82,3 +82,28 @@ def lexicon_scores(occurrences: DataFrame, lexicon: DataFrame, id_col: str = "id
     sums = scored.groupBy(id_col).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("score"))
     label = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
     return sums.withColumn("sentiment", label)
+
+
+def encode_documents(df: DataFrame, text_col: str, make_encoder, dim: int, out_col: str = "embedding",
+                     batch_size: int = 256) -> DataFrame:
+    """One vector per row from a caller's batch encoder, run with Arrow batches on the executors.
+
+    ``make_encoder()`` is called once per Python worker and returns a
+    function from a NumPy array of strings to an ``(n, dim)`` float array,
+    for example a loaded sentence-embedding model.
+    """
+    import numpy as np
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    def load():
+        encode = make_encoder()
+
+        def predict(texts: np.ndarray) -> np.ndarray:
+            return np.asarray(encode(texts), dtype=np.float64).reshape(len(texts), dim)
+
+        return predict
+
+    udf = predict_batch_udf(load, return_type=T.ArrayType(T.DoubleType()), batch_size=batch_size,
+                            input_tensor_shapes=None)
+    return df.withColumn(out_col, udf(F.coalesce(F.col(text_col), F.lit(""))))

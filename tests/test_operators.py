@@ -219,3 +219,21 @@ def test_current_versions_and_top_n_ignore_partitioning(spark, sf_small):
     x = top_n_per_group(a, ["subreddit"], order, 5, salt_key="id")
     y = top_n_per_group(b.repartition(3), ["subreddit"], order, 5, salt_key="id")
     assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+
+
+def _toy_encoder():
+    # A made-up, deterministic stand-in for a sentence encoder: letter counts of a, b and c.
+    import numpy as np
+
+    def encode(texts):
+        return np.array([[t.count("a"), t.count("b"), t.count("c")] for t in texts], dtype=float)
+
+    return encode
+
+
+def test_encoder_runs_in_arrow_batches(spark):
+    from forum_analytics.operators.tokens import encode_documents
+
+    df = spark.createDataFrame([("1", "aab"), ("2", "ccc"), ("3", None)], "id string, t string")
+    got = {r.id: r.embedding for r in encode_documents(df, "t", _toy_encoder, 3, batch_size=2).collect()}
+    assert got == {"1": [2.0, 1.0, 0.0], "2": [0.0, 0.0, 3.0], "3": [0.0, 0.0, 0.0]}
