@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.functions.text import word_tokens
-from forum_analytics.operators.joins import bounded_broadcast
+from forum_analytics.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from forum_analytics.operators.terms import document_term_counts
 
 # Words left out of title terms: link fragments and the commonest article.
@@ -92,6 +92,7 @@ class NaiveBayesModel:
     vocab: DataFrame
     smoothing: float = 1.0
     stop_words: tuple[str, ...] = TITLE_STOP_WORDS
+    vocab_size: int | None = None
 
     def predict_titles(self, docs: DataFrame, id_col: str = "id", text_col: str = "title") -> DataFrame:
         """Tokenise ``text_col`` as in training and predict; the whole model travels with the tables."""
@@ -116,7 +117,7 @@ class NaiveBayesModel:
             F.log(F.coalesce("n_c", F.lit(0)) + F.lit(smoothing * v)).alias("log_denominator"),
         )
         weights = n_ct.select("term", "label", F.log(F.col("n_ct") + F.lit(smoothing)).alias("log_count"))
-        return NaiveBayesModel(classes, weights, vocab.select("term"), smoothing, stop_words)
+        return NaiveBayesModel(classes, weights, vocab.select("term"), smoothing, stop_words, v)
 
     def predict(self, doc_terms: DataFrame, docs: DataFrame, id_col: str = "id") -> DataFrame:
         """``docs`` with a ``predicted`` label; ties go to the smaller label index."""
@@ -127,7 +128,12 @@ class NaiveBayesModel:
         in_vocab = doc_terms.join(F.broadcast(self.vocab), "term")
         sizes = in_vocab.groupBy(id_col).agg(F.sum("term_count").alias("_x"))
         # Terms a class has seen add (log_count - ln(smoothing)) on top of the floor.
-        seen = in_vocab.join(bounded_broadcast(self.weights), "term").groupBy(id_col).agg(
+        # At most one weight per vocabulary term and class: a bound known without a job.
+        if self.vocab_size is not None and self.vocab_size * len(classes) <= BROADCAST_MAX_ROWS:
+            weights = F.broadcast(self.weights)
+        else:
+            weights = bounded_broadcast(self.weights)
+        seen = in_vocab.join(weights, "term").groupBy(id_col).agg(
             *[F.sum(F.when(F.col("label") == c["label"], F.col("term_count") * (F.col("log_count") - log_floor)))
               .alias(f"_s{c['label_index']}") for c in classes]
         )
@@ -150,7 +156,7 @@ class NaiveBayesModel:
         self.vocab.write.mode(mode).parquet(f"{path}/vocab")
         spark = self.classes.sparkSession
         meta = json.dumps({"kind": "multinomial_naive_bayes", "smoothing": self.smoothing,
-                           "stop_words": list(self.stop_words)})
+                           "stop_words": list(self.stop_words), "vocab_size": self.vocab_size})
         spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode(mode).json(f"{path}/meta")
 
     @staticmethod
@@ -158,7 +164,7 @@ class NaiveBayesModel:
         meta = json.loads(spark.read.json(f"{path}/meta").first()["meta"])
         return NaiveBayesModel(spark.read.parquet(f"{path}/classes"), spark.read.parquet(f"{path}/weights"),
                                spark.read.parquet(f"{path}/vocab"), float(meta["smoothing"]),
-                               tuple(meta["stop_words"]))
+                               tuple(meta["stop_words"]), meta.get("vocab_size"))
 
 
 def collect_vocabulary(vocab: DataFrame, limit: int) -> list[str]:
