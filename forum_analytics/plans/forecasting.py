@@ -49,21 +49,26 @@ def daily_activity_series(topical_subs: DataFrame, top: DataFrame, key: str = "r
         F.coalesce(F.sum("num_comments"), F.lit(0)).alias("replies"))
 
 
-def price_series(spark: SparkSession, base_dir: str, ticker: str = PRICE_TICKER) -> DataFrame:
-    prices = read_table(spark, base_dir, "daily_prices").filter(F.col("ticker") == ticker)
+def price_series(prices: DataFrame, ticker: str = PRICE_TICKER) -> DataFrame:
+    prices = prices.filter(F.col("ticker") == ticker)
     return prices.select(F.col("trade_date").alias("day"), F.col("close").cast("double"),
                          F.col("volume").cast("double"))
 
 
-def activity_price_panel(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``(day, act1, act2, act3, close, volume)`` for every calendar day of the span."""
+def activity_price_panel(spark: SparkSession, base_dir: str, prices: DataFrame | None = None) -> DataFrame:
+    """``(day, act1, act2, act3, close, volume)`` for every calendar day of the span.
+
+    ``prices`` defaults to the whole daily price table; a pipeline that runs
+    the price check first passes its valid rows (``corpus_jobs.valid_prices``).
+    """
+    prices = read_table(spark, base_dir, "daily_prices") if prices is None else prices
     subs = inputs.topical_submission_stage(spark, base_dir, ["subreddit", "created_utc", "num_comments"])
     top = top_groups(subs, "subreddit", 3).drop("rows")
     daily = daily_activity_series(subs, top)
     wide = daily.groupBy("day").agg(*[F.sum(F.when(F.col("rank") == r, F.col("replies"))).alias(f"act{r}")
                                       for r in (1, 2, 3)])
     panel = calendar(spark, PANEL_START, PANEL_END).join(wide, "day", "left").join(
-        price_series(spark, base_dir), "day", "left")
+        price_series(prices), "day", "left")
     panel = panel.select("day", *[F.coalesce(f"act{r}", F.lit(0)).cast("bigint").alias(f"act{r}") for r in (1, 2, 3)],
                          "close", "volume").withColumn("panel", F.lit(PRICE_TICKER))
     filled = interpolate_linear(panel, KEYS, "day", ["close", "volume"], edges="both")

@@ -120,3 +120,15 @@ def test_per_community_screen_shape(spark, sf_small):
     rows = forecasting.per_community_granger_screen(spark, sf_small).collect()
     assert len(rows) == 20
     assert all(0.0 <= r.p_value <= 1.0 and 1 <= r.best_lag <= 7 for r in rows)
+
+
+def test_panel_accepts_checked_prices(spark, sf_small, tmp_path):
+    from forum_analytics.plans import corpus_jobs
+
+    out = str(tmp_path / "prices")
+    quarantined = corpus_jobs.price_quality_check(spark, sf_small, out_dir=out)
+    valid = corpus_jobs.valid_prices(spark, out)
+    total = spark.read.parquet(f"{sf_small}/daily_prices.parquet").count()
+    assert valid.count() + quarantined.count() == total
+    panel = forecasting.activity_price_panel(spark, sf_small, prices=valid)
+    assert panel.count() == 608 and panel.filter("close IS NULL OR volume IS NULL").count() == 0
