@@ -1,4 +1,4 @@
-"""Streaming jobs over arriving comment files: ingest, hourly activity, sessions, mentions, daily counts."""
+"""Streaming jobs over arriving comment files: ingest, author sessions and watermarked daily counts."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forum_analytics.functions.time import utc_day, utc_timestamp
-from forum_analytics.operators.joins import bounded_broadcast
-from forum_analytics.operators.keywords import load_dictionary, mention_flag
+from forum_analytics.operators.keywords import load_dictionary
 from forum_analytics.operators.sessions import sessionize
 from forum_analytics.sources.tables import COMMENT_SCHEMA
 from forum_analytics.streaming.versions import MaintainedView, VersionLog
@@ -70,18 +69,6 @@ def ingested_comments(spark: SparkSession, state_dir: str) -> DataFrame:
     return VersionLog(spark, f"{state_dir.rstrip('/')}/log").current()
 
 
-def hourly_view(topical_communities: DataFrame) -> Callable[[SparkSession, str], MaintainedView]:
-    """Comments per UTC hour and topical community; the community list is a static table."""
-    hour = utc_timestamp(F.col("created_utc") - F.pmod(F.col("created_utc"), F.lit(3600)))
-
-    def compute(rows: DataFrame) -> DataFrame:
-        names = bounded_broadcast(topical_communities.select("subreddit").distinct())
-        topical = rows.join(names, "subreddit", "left_semi")
-        return topical.groupBy("window_start", "subreddit").agg(F.count_distinct("id").alias("comments"))
-
-    return lambda spark, path: MaintainedView(spark, path, {"window_start": hour}, compute)
-
-
 def session_view() -> Callable[[SparkSession, str], MaintainedView]:
     """Each author's sessions: comments at most 30 minutes apart."""
 
@@ -94,18 +81,6 @@ def session_view() -> Callable[[SparkSession, str], MaintainedView]:
     return lambda spark, path: MaintainedView(spark, path, {"author": F.col("author")}, compute)
 
 
-def mention_view(topics: dict[str, list[str]]) -> Callable[[SparkSession, str], MaintainedView]:
-    """Comments per UTC day mentioning each topic."""
-
-    def compute(rows: DataFrame) -> DataFrame:
-        flags = F.array(*[F.struct(F.lit(t).alias("topic"), mention_flag("body", kws).alias("m"))
-                          for t, kws in topics.items()])
-        long = rows.select("day", "id", F.inline(flags)).filter(F.col("m") == 1)
-        return long.groupBy("day", "topic").agg(F.count_distinct("id").alias("comments"))
-
-    return lambda spark, path: MaintainedView(spark, path, {"day": utc_day("created_utc")}, compute)
-
-
 def watermarked_daily_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir: str,
                              watermark: str = "2 days", files_per_batch: int = 1) -> DataFrame:
     """Daily comment counts per community, final once the watermark passes the day's end.
