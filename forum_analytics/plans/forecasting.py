@@ -7,6 +7,8 @@ The last ``HOLDOUT_DAYS`` days are held out before any screening or fitting.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +35,6 @@ KEYS = ["panel"]
 
 
 def _span_days() -> int:
-    import datetime
-
     return (datetime.date.fromisoformat(PANEL_END) - datetime.date.fromisoformat(PANEL_START)).days + 1
 
 
