@@ -29,18 +29,22 @@ def _col(c: str | Column) -> Column:
 
 
 def strip_urls(c: str | Column) -> Column:
+    """Delete URLs (see ``URL_PATTERN``) up to the next whitespace."""
     return F.regexp_replace(_col(c), URL_PATTERN, "")
 
 
 def strip_clitics(c: str | Column) -> Column:
+    """Delete 's, 'll, 've, 'm and 're at a word end (straight apostrophe, exact case)."""
     return F.regexp_replace(_col(c), CLITIC_PATTERN, "")
 
 
 def replace_separators(c: str | Column) -> Column:
+    """Turn tab, LF, CR, '*', '@', '-' and '/' into spaces."""
     return F.translate(_col(c), SEPARATORS, " " * len(SEPARATORS))
 
 
 def collapse_whitespace(c: str | Column) -> Column:
+    """Turn each run of whitespace into one space."""
     return F.regexp_replace(_col(c), r"\s+", " ")
 
 

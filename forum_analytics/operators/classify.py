@@ -183,6 +183,7 @@ def count_vectors(df: DataFrame, tokens_col: str, terms: Sequence[str], out_col:
 
 def fit_logistic(train: DataFrame, max_iter: int = 20, reg: float = 0.3, elastic_net: float = 0.0,
                  features: str = "features", label: str = "label_index"):
+    """Multinomial logistic regression (ridge with ``elastic_net=0``, lasso with 1)."""
     lr = LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, regParam=reg,
                             elasticNetParam=elastic_net, family="multinomial")
     return lr.fit(train)
@@ -190,6 +191,7 @@ def fit_logistic(train: DataFrame, max_iter: int = 20, reg: float = 0.3, elastic
 
 def fit_forest(train: DataFrame, trees: int, depth: int, seed: int = 100, features: str = "features",
                label: str = "label_index"):
+    """Seeded random forest classifier."""
     rf = RandomForestClassifier(featuresCol=features, labelCol=label, numTrees=trees, maxDepth=depth, seed=seed)
     return rf.fit(train)
 
@@ -209,6 +211,7 @@ def indicator_columns(df: DataFrame, index_col: str, size: int, prefix: str) ->
 
 
 def assemble(df: DataFrame, inputs: Sequence[str], out_col: str = "features") -> DataFrame:
+    """Concatenate numeric columns into one feature vector."""
     return VectorAssembler(inputCols=list(inputs), outputCol=out_col, handleInvalid="keep").transform(df)
 
 

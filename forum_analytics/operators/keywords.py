@@ -22,10 +22,12 @@ _WORD_CHAR = r"[\p{L}\p{Nd}_]"
 
 
 def literal_pattern(keyword: str) -> str:
+    """A keyword as a regular expression that matches it literally."""
     return "".join("\\" + ch if ch in _META else ch for ch in keyword)
 
 
 def topic_pattern(keywords: Sequence[str], whole_word: bool = False) -> str:
+    """Case-insensitive (Unicode) alternation of a topic's keywords, optionally whole-word."""
     alternatives = "|".join(literal_pattern(k) for k in sorted(set(keywords), key=lambda k: (-len(k), k)))
     body = f"(?:{alternatives})"
     if whole_word:

@@ -50,6 +50,7 @@ def gram(design: DataFrame, keys: Sequence[str], z: str = "z") -> DataFrame:
 
 
 def matrix_of(pdf: pd.DataFrame) -> np.ndarray:
+    """The dense matrix of one group's ``(i, j, v)`` cells."""
     m = int(max(pdf["i"].max(), pdf["j"].max())) + 1
     mat = np.zeros((m, m))
     mat[pdf["i"].to_numpy(), pdf["j"].to_numpy()] = pdf["v"].to_numpy()

@@ -102,6 +102,7 @@ def count_by(df: DataFrame, keys: Sequence[str | Column], out: str = "count") ->
 
 
 def sum_by(df: DataFrame, keys: Sequence[str | Column], measure: str, out: str | None = None) -> DataFrame:
+    """Summed ``measure`` per key."""
     return df.groupBy(*keys).agg(F.sum(measure).alias(out or measure))
 
 
@@ -162,11 +163,13 @@ def topic_totals(df: DataFrame, text: str, topics: Mapping[str, Sequence[str]],
 
 def topic_timeline(df: DataFrame, ts: str, text: str, topics: Mapping[str, Sequence[str]], grain: str = "day",
                    out: str = "count") -> DataFrame:
+    """Rows mentioning each topic per UTC period."""
     return topic_counts_by(df, text, topics, [time_bucket(ts, grain).alias("period")], out=out)
 
 
 def topic_by_label(df: DataFrame, text: str, topics: Mapping[str, Sequence[str]], label: str = "sentiment",
                    out: str = "count") -> DataFrame:
+    """Rows mentioning each topic per label value."""
     return topic_counts_by(df, text, topics, [label], out=out)
 
 

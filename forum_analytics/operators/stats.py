@@ -25,10 +25,12 @@ JOHANSEN_TRACE_95_NO_DET = (
 
 
 def normal_cdf(x: float) -> float:
+    """Standard normal distribution function."""
     return 0.5 * math.erfc(-x / math.sqrt(2.0))
 
 
 def normal_two_sided_p(z: float) -> float:
+    """Two-sided standard normal p-value of a z statistic."""
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 

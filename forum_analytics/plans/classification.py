@@ -38,6 +38,8 @@ SEED = 100
 
 @dataclass
 class TitleData:
+    """Title rows with their split and terms, the term counts, the label index and the vocabulary."""
+
     rows: DataFrame        # id, label, title, split, terms
     doc_terms: DataFrame   # id, split, term, term_count
     index: DataFrame       # label, train_rows, label_index
@@ -53,6 +55,7 @@ def title_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def prepare_titles(spark: SparkSession, base_dir: str) -> TitleData:
+    """Title rows, their term counts, and the label index and vocabulary fitted on training rows only."""
     rows = title_rows(spark, base_dir).withColumn("terms", classify.title_terms("title"))
     doc_terms = rows.select("id", "split", F.explode("terms").alias("term")).groupBy("id", "split", "term").agg(
         F.count(F.lit(1)).alias("term_count"))
@@ -73,12 +76,14 @@ def title_label_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_title_naive_bayes(d: TitleData) -> classify.NaiveBayesModel:
+    """Naive Bayes (smoothing 1) fitted on the training titles."""
     train_terms = d.doc_terms.filter(F.col("split") == "train").select("id", "term", "term_count")
     train_rows = d.rows.filter(F.col("split") == "train").select("id", "label")
     return classify.NaiveBayesModel.fit(train_terms, train_rows, d.vocab, smoothing=1.0)
 
 
 def naive_bayes_predictions(d: TitleData) -> DataFrame:
+    """Naive Bayes predictions for the test titles."""
     model = fit_title_naive_bayes(d)
     test_terms = d.doc_terms.filter(F.col("split") == "test").select("id", "term", "term_count")
     test_rows = d.rows.filter(F.col("split") == "test").select("id", "label")
@@ -105,6 +110,7 @@ def _mllib_predictions(model, test: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def logistic_predictions(d: TitleData) -> DataFrame:
+    """Ridge logistic-regression predictions for the test titles."""
     train, test = _title_vectors(d)
     train = train.persist()
     try:
@@ -115,6 +121,7 @@ def logistic_predictions(d: TitleData) -> DataFrame:
 
 
 def forest_predictions(d: TitleData, trees: int = 200, depth: int = 10) -> DataFrame:
+    """Random-forest predictions for the test titles."""
     train, test = _title_vectors(d)
     train = train.persist()
     try:
@@ -253,6 +260,8 @@ def mention_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 @dataclass
 class MentionData:
+    """Assembled training and test rows of the mention features, with the label index."""
+
     train: DataFrame
     test: DataFrame
     index: DataFrame
@@ -260,6 +269,7 @@ class MentionData:
 
 
 def prepare_mentions(spark: SparkSession, base_dir: str) -> MentionData:
+    """Labelled comments as community indicators, score and mention flags, split by key."""
     rows, order = _mention_rows(spark, base_dir)
     rows = classify.keyed_split(rows.filter(F.col("score").isNotNull()), "id", MENTION_TEST_PERCENT)
     train_rows = rows.filter(F.col("split") == "train")

@@ -50,6 +50,7 @@ def daily_activity_series(topical_subs: DataFrame, top: DataFrame, key: str = "r
 
 
 def price_series(prices: DataFrame, ticker: str = PRICE_TICKER) -> DataFrame:
+    """Close and volume of one ticker by trading day."""
     prices = prices.filter(F.col("ticker") == ticker)
     return prices.select(F.col("trade_date").alias("day"), F.col("close").cast("double"),
                          F.col("volume").cast("double"))

@@ -10,14 +10,17 @@ from forum_analytics.sources import read_table
 
 
 def submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw submissions table."""
     return read_table(spark, base_dir, "submissions")
 
 
 def comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw comments table."""
     return read_table(spark, base_dir, "post_comments")
 
 
 def topical_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current versions of topical submissions."""
     return corpus.topical_submissions(submissions(spark, base_dir))
 
 
@@ -38,17 +41,21 @@ def topical_submission_stage(spark: SparkSession, base_dir: str, columns: list[s
 
 
 def topical_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current comment versions in topical communities."""
     return corpus.topical_comments(comments(spark, base_dir), topical_submissions(spark, base_dir))
 
 
 def clean_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topical comments with a body."""
     return corpus.clean_comments(topical_comments(spark, base_dir))
 
 
 def labelled_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned topical comments with a known sentiment label."""
     labels = read_table(spark, base_dir, "comment_labels")
     return corpus.labelled_comments(clean_comments(spark, base_dir), labels)
 
 
 def keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The topic dictionaries."""
     return read_table(spark, base_dir, "topic_keywords")

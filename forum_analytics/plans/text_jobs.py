@@ -75,14 +75,17 @@ def top_tfidf_terms(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame
 # The annotation chain: clean text -> letter tokens -> stop words out, lemmas in -> vectors or lexicon.
 
 def cleaned_text(clean: DataFrame) -> DataFrame:
+    """``(id, body_clean)`` of the cleaned comments."""
     return clean.select("id", clean_text("body").alias("body_clean"))
 
 
 def normalised(clean: DataFrame) -> DataFrame:
+    """``(id, tokens)``: letters-only tokens of the cleaned text."""
     return cleaned_text(clean).select("id", letters_only_tokens("body_clean").alias("tokens"))
 
 
 def lemmatised(spark: SparkSession, base_dir: str, clean: DataFrame) -> DataFrame:
+    """``(id, lemmas)``: normalised tokens without stop words, mapped to lemmas."""
     docs = normalised(clean).select("id", remove_stop_words("tokens").alias("tokens"))
     return tokens.lemmatize(docs, read_table(spark, base_dir, "lemmas"))
 
@@ -118,6 +121,7 @@ def document_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lexicon_labels(spark: SparkSession, base_dir: str, clean: DataFrame) -> DataFrame:
+    """Lexicon score and label of each cleaned comment."""
     lem = lemmatised(spark, base_dir, clean)
     occ = tokens.explode_tokens(lem, "id", "lemmas", keep_empty=True)
     return tokens.lexicon_scores(occ, read_table(spark, base_dir, "sentiment_lexicon"))

@@ -76,6 +76,7 @@ DECLARED = {
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table ``name`` inside ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -108,8 +108,10 @@ def watermarked_daily_counts(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 def view_result(spark: SparkSession, state_dir: str, name: str, unit: dict[str, Column]) -> DataFrame:
+    """Current rows of a maintained view of a stream's state folder."""
     return MaintainedView(spark, f"{state_dir.rstrip('/')}/views/{name}", unit, lambda rows: rows).read()
 
 
 def game_topics(keywords: DataFrame) -> dict[str, list[str]]:
+    """The games dictionary as topic -> keywords."""
     return load_dictionary(keywords, "games")

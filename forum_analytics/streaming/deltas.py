@@ -30,6 +30,7 @@ DELTA_SCHEMA = "unit string, delta int"
 
 
 def unit_key(*parts: Column) -> Column:
+    """One string key for a unit made of several values."""
     return F.concat_ws(UNIT_SEPARATOR, *[p.cast("string") for p in parts])
 
 
