@@ -2,7 +2,7 @@
 
 Two fingerprints that differ in at most ``max_bits`` bits share a value that
 lies within half that distance of both.  Every distinct fingerprint emits all
-such values, one shuffle brings equal values together, and each fingerprint is
+such values, a shuffle brings equal values together, and each fingerprint is
 linked to one hub of its value after their distance is checked.  Fingerprints
 are distinct, so a value is shared by at most 65 close and 992 farther ones
 however many copies a document has.
@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forum_analytics.llm.common import connected_components, read_table, slices, stage
@@ -60,33 +60,38 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_type}, fingerprint long")
 
 
-def flips(positions: range, count: int) -> list[int]:
-    """Signed masks that flip ``count`` of the bit ``positions``."""
+def flips(positions: range, count: int) -> Column:
+    """A literal array of masks that each flip ``count`` of the bit ``positions``."""
     masks = [sum(1 << bit for bit in chosen) for chosen in combinations(positions, count)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    return F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in masks)).cast("array<long>")
 
 
-def shared_values(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Every value within half of ``max_bits`` of each fingerprint, as ``(value, fingerprint)``.
+def shared_values(distinct: DataFrame, max_bits: int, half: range) -> DataFrame:
+    """Values within half of ``max_bits`` of each fingerprint, as ``(value, fingerprint)``, equal values in one partition.
 
     An odd distance has no middle: one side must go a bit farther.  As the two
     sides then differ in parity, only fingerprints with an even number of ones
     do.  Of three differing bits two lie in the same half of the word, so the
-    farther values need only flip two bits of one half.
+    farther values flip bits of one ``half`` only, and both halves are run.
+    The shuffle goes by the other half's bits; the flips in ``half`` are made
+    after it, which moves a tenth of the rows.
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be 0 to 3: farther values are too many to emit")
-    near = [0] + (flips(range(64), 1) if max_bits > 1 else [])
-    far = {1: flips(range(64), 1), 3: flips(range(32), 2) + flips(range(32, 64), 2)}.get(max_bits, [])
-
-    def emitted(rows: DataFrame, masks: list[int]) -> DataFrame:
-        flipped = rows.select("fingerprint", F.explode(F.array(*map(F.lit, masks)).cast("array<long>")).alias("mask"))
-        return flipped.select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"), "fingerprint")
-
-    values = emitted(distinct, near)
-    if far:
-        values = values.unionByName(emitted(distinct.where("bit_count(fingerprint) % 2 = 0"), far))
-    return values
+    other = range(32, 64) if half.start == 0 else range(32)
+    none = flips(half, 0)
+    near = F.concat(none, flips(half, 1)) if max_bits > 1 else none
+    far = F.concat(near, flips(half, 2 if max_bits == 3 else 1)) if max_bits % 2 else near
+    moved = distinct.select("fingerprint", F.explode(F.concat(none, flips(other, 1)) if max_bits > 1 else none).alias("mask"))
+    moved = moved.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"))
+    moved = moved.repartition(F.shiftrightunsigned("value", 32) if half.start == 0 else F.col("value").bitwiseAND(0xFFFFFFFF))
+    masks = (
+        F.when(F.col("value") != F.col("fingerprint"), none)
+        .when(F.expr("bit_count(fingerprint) % 2 = 0"), far)
+        .otherwise(near)
+    )
+    flipped = moved.select("fingerprint", "value", F.explode(masks).alias("mask"))
+    return flipped.select(F.col("value").bitwiseXOR(F.col("mask")).alias("value"), "fingerprint")
 
 
 def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -110,12 +115,13 @@ def close_pairs(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             found = (prints != hubs) & (np.bitwise_count((prints ^ hubs).view(np.uint64)) <= max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(prints[found]), pa.array(hubs[found])], ["a", "b"])
 
-    ordered = (
-        shared_values(distinct, max_bits)
-        .repartition("value")
-        .sortWithinPartitions("value", F.expr("bit_count(value ^ fingerprint)"), "fingerprint")
-    )
-    return ordered.mapInArrow(link, "a long, b long").distinct()
+    def linked(half: range) -> DataFrame:
+        ordered = shared_values(distinct, max_bits, half).sortWithinPartitions(
+            "value", F.expr("bit_count(value ^ fingerprint)"), "fingerprint"
+        )
+        return ordered.mapInArrow(link, "a long, b long")
+
+    return linked(range(32)).unionByName(linked(range(32, 64))).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
