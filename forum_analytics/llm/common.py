@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.session import run_folder
@@ -19,6 +19,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def fold(key: str, count: int) -> Column:
+    """The fold, 0 to ``count`` - 1, that a row belongs to by its key; a null key counts as an empty one."""
+    return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % count
+
+
 def stage(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
