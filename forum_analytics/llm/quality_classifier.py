@@ -165,6 +165,14 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_
     return QualityModel(weights, change, (float(curve[0]), float(curve[1])))
 
 
+def text_scores(texts: list[str | None], model: QualityModel) -> np.ndarray:
+    """The quality of each text, 0 to 1."""
+    parts = [line_features(text) for text in texts]
+    starts = np.r_[0, np.cumsum([len(p) for p in parts])[:-1]].astype(np.int64)
+    odds = good_shares(np.vstack(parts), starts, model.weights, model.change)
+    return 1 / (1 + np.exp(-np.clip(model.curve[0] + model.curve[1] * odds, -30, 30)))
+
+
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``(doc_id, score)`` for every row of ``docs``, from its whole text alone; higher is better.
 
@@ -174,15 +182,23 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            parts = [line_features(text) for text in batch.column(1).to_pylist()]
-            starts = np.r_[0, np.cumsum([len(p) for p in parts])[:-1]]
-            odds = good_shares(np.vstack(parts), starts, model.weights, model.change)
-            scores = 1 / (1 + np.exp(-np.clip(model.curve[0] + model.curve[1] * odds, -30, 30)))
+            scores = text_scores(batch.column(1).to_pylist(), model)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_type}, score double")
 
 
+def good_documents(docs: DataFrame, model: QualityModel, least: float = KEEP_SCORE) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(text_scores(batch.column(place).to_pylist(), model) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality of every document, learned from the labels of four fifths of them."""
     docs, labels = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels")
