@@ -28,10 +28,13 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet under the shared checkpoint folder and read back.
 
     The table cuts the lineage, survives lost executors, and lets Spark plan
-    the steps after it from a measured size.
+    the steps after it from a measured size.  The shuffle files it was made
+    from are of no more use; Spark deletes them once the driver's garbage is
+    collected, so that is asked for here instead of waiting for it.
     """
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

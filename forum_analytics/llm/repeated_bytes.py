@@ -57,7 +57,7 @@ def cut_pieces(texts: DataFrame, window: int) -> DataFrame:
             columns = [*keys, anchor, start.astype(np.int32), end.astype(np.int32), recurs.astype(bool)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEY, "anchor", "start", "end", "recurs"])
 
-    return texts.select(*KEY, "text").mapInArrow(run, "_doc long, _text long, anchor long, start int, end int, recurs boolean")
+    return texts.select(*KEY, "text").mapInArrow(run, "_doc long, _text int, anchor long, start int, end int, recurs boolean")
 
 
 def contents(texts: DataFrame, doc_type: str, whole: bool) -> DataFrame:
@@ -70,14 +70,15 @@ def contents(texts: DataFrame, doc_type: str, whole: bool) -> DataFrame:
                 data = text.encode()
                 for place in places:
                     part = data[place["start"] : place["end"]]
-                    rows.append((number, place["anchor"], place["start"], place["end"]))
+                    rows.append((number, place["anchor"], place["start"], place["end"], place["recurs"]))
                     values.append(part if whole else xxhash.xxh3_128_digest(part))
-            number, anchor, start, end = np.array(rows, np.int64).reshape(-1, 4).T
+            number, anchor, start, end, recurs = np.array(rows, np.int64).reshape(-1, 5).T
             keys = [batch.column(i).take(pa.array(number)) for i in (0, 1, 2)]
-            columns = [*keys, pa.array(anchor), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(values, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*KEY, "doc_id", "anchor", "start", "end", "content"])
+            numbers = [anchor, start.astype(np.int32), end.astype(np.int32), recurs.astype(bool)]
+            columns = [*keys, *map(pa.array, numbers), pa.array(values, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*KEY, "doc_id", "anchor", "start", "end", "recurs", "content"])
 
-    schema = f"_doc long, _text long, doc_id {doc_type}, anchor long, start int, end int, content binary"
+    schema = f"_doc long, _text int, doc_id {doc_type}, anchor long, start int, end int, recurs boolean, content binary"
     return texts.select(*KEY, "doc_id", "text", "places").mapInArrow(run, schema)
 
 
@@ -118,7 +119,7 @@ def sorted_shards(rows: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(found: Iterator[tuple]) -> pa.RecordBatch:
             columns = list(zip(*found, strict=True)) or [()] * 4
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [*KEY, "start", "end"])
 
         group, held = [], 0
@@ -133,37 +134,32 @@ def sorted_shards(rows: DataFrame, window: int) -> DataFrame:
             yield batch_of(solve(group))
 
     ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "_text", "start")
-    return ordered.select(*KEY, "anchor", "start", "content").mapInArrow(run, "_doc long, _text long, start int, end int")
+    return ordered.select(*KEY, "anchor", "start", "content").mapInArrow(run, "_doc long, _text int, start int, end int")
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """For each text with strings of ``window`` bytes that occur earlier, its key and the ``spans`` they cover."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    place = F.struct("anchor", "start", "end")
     cut = stage(cut_pieces(docs, window), "byte-pieces")
-    shared = cut.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = cut.join(shared, "anchor", "left_semi").groupBy(*KEY).agg(F.collect_set(place).alias("places"))
+    shared = cut.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("shared"))
+    listed = cut.join(shared, "anchor", "left").where("shared or recurs")
+    places = listed.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "end", "recurs")).alias("places"))
     # Repeated rows are one text here, and lose the same bytes.
     texts = stage(docs.join(places, KEY).dropDuplicates(KEY), "byte-candidates")
 
     found = stage(contents(texts, doc_type, whole=False), "byte-contents")
     rank = F.struct("doc_id", "_text", "start")
-    firsts = found.groupBy("anchor", "content").agg(F.min(F.struct(rank.alias("rank"), "_doc", "end")).alias("first"))
+    firsts = found.groupBy("anchor", "content").agg(F.min(F.struct(rank.alias("rank"), "_doc", "end", "recurs")).alias("first"))
     firsts = stage(firsts, "byte-firsts")
     copies = found.join(firsts, ["anchor", "content"]).where(
         ~(F.col("first.rank.start").eqNullSafe(F.col("start")) & (F.col("first._doc") == F.col("_doc")) & (F.col("first.rank._text") == F.col("_text")))
     )
-    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
-    first_pieces = firsts.select("first._doc", "first.rank._text", "anchor", "first.rank.start", "first.end")
-    recurring = cut.where("recurs")
-    wanted = (
-        first_pieces.join(several, "anchor", "left_semi")
-        .unionByName(first_pieces.join(recurring, [*KEY, "start"], "left_semi"))
-        .unionByName(recurring.join(shared, "anchor", "left_anti").drop("recurs"))
-        .groupBy(*KEY)
-        .agg(F.collect_set(place).alias("places"))
-    )
-    rest = contents(docs.join(wanted, KEY).dropDuplicates(KEY), doc_type, whole=True)
+    # Pieces that differ from others of their hash, or may repeat themselves, are left to sort.
+    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("several"))
+    first = firsts.join(several, "anchor", "left").where("several or first.recurs")
+    wanted = first.select("first._doc", "first.rank._text", F.struct("anchor", "first.rank.start", "first.end", "first.recurs").alias("place"))
+    wanted = wanted.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
+    rest = contents(texts.drop("places").join(wanted, KEY), doc_type, whole=True)
     spans = copies.select(*KEY, "start", "end").unionByName(sorted_shards(rest, window))
     return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

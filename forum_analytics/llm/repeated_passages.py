@@ -16,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from forum_analytics.llm.common import read_table, slices, stage
 from forum_analytics.llm.windows import anchors, spread, window_hashes
@@ -26,9 +27,15 @@ KEY = ["_doc", "_text"]
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) with a 128-bit key that tells rows apart unless id and text are equal."""
+    """``docs`` (doc_id, text) with a key that tells rows apart unless id and text are equal.
+
+    Long ids are kept as they are, since they take less room in a shuffle than hashes.
+    """
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id").alias("_doc"), F.xxhash64(text).alias("_text"))
+    number = F.col("doc_id") if docs.schema["doc_id"].dataType == LongType() else F.xxhash64("doc_id")
+    return docs.select(
+        "doc_id", text.alias("text"), F.coalesce(number, F.lit(-1)).cast("long").alias("_doc"), F.hash(text).alias("_text")
+    )
 
 
 def level_windows(text: str, window: int, length: int, before: int, places: np.ndarray | None) -> tuple[np.ndarray, ...]:
@@ -66,7 +73,7 @@ def compared(texts: DataFrame, window: int, length: int, before: int) -> DataFra
             columns = [*keys, at.astype(np.int32), first.view(np.int64), second.view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEY, "at", "hash", "check"])
 
-    return texts.mapInArrow(run, "_doc long, _text long, at int, hash long, check long")
+    return texts.mapInArrow(run, "_doc long, _text int, at int, hash long, check long")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
