@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,8 @@ from forum_analytics.session import run_folder
 
 # Bytes a written table may have and still be sent to every executor.
 BROADCAST_MAX_BYTES = 8_000_000
+# Where this process has written its stage tables.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -35,7 +38,17 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders of tables that ``stage`` wrote in this run and that no later step reads."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def sized_broadcast(staged: DataFrame, limit: int = BROADCAST_MAX_BYTES) -> DataFrame:

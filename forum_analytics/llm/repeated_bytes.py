@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forum_analytics.llm.common import read_table, slices, stage
+from forum_analytics.llm.common import discard, read_table, slices, stage
 from forum_analytics.llm.repeated_passages import KEY, keyed
 from forum_analytics.llm.suffix_sort import suffix_order
 from forum_analytics.llm.windows import anchors, widen, window_hashes
@@ -146,6 +146,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     places = listed.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "end", "recurs")).alias("places"))
     # Repeated rows are one text here, and lose the same bytes.
     texts = stage(docs.join(places, KEY).dropDuplicates(KEY), "byte-candidates")
+    discard(cut)
 
     found = stage(contents(texts, doc_type, whole=False), "byte-contents")
     rank = F.struct("doc_id", "_text", "start")
@@ -161,7 +162,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     wanted = wanted.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
     rest = contents(texts.drop("places").join(wanted, KEY), doc_type, whole=True)
     spans = copies.select(*KEY, "start", "end").unionByName(sorted_shards(rest, window))
-    return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    repeated = stage(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-bytes")
+    discard(texts, found, firsts)
+    return repeated
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from forum_analytics.llm.common import read_table, slices, stage
+from forum_analytics.llm.common import discard, read_table, slices, stage
 from forum_analytics.llm.windows import anchors, spread, widen, window_hashes
 
 WINDOW_WORDS = 35
@@ -134,14 +134,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     lengths = [window]
     while lengths[0] > SHORTEST_WORDS:
         lengths.insert(0, (lengths[0] + 1) // 2)
-    texts, before = docs.select(*KEY, "text"), 0
+    texts, before, done = docs.select(*KEY, "text"), 0, []
     for length in lengths[:-1]:
         rows = stage(compared(texts, window, length, before), "passage-windows")
         twice = rows.groupBy("hash").count().where("count > 1").select("hash")
         places = rows.join(twice, "hash", "left_semi").groupBy(*KEY).agg(F.collect_set("at").alias("places"))
         # Repeated rows have equal keys and the same places, and stay as many.
         texts = stage(texts.select(*KEY, "text").join(places, KEY), "passage-candidates")
-        before = length
+        discard(rows, *done)
+        before, done = length, [texts]
 
     # Runs that are equal as a whole are settled by one row each.
     runs = stage(runs_of_windows(texts, window, lengths[0], before), "passage-runs")
@@ -159,7 +160,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     twice = singles.groupBy("hash", "check").count().where("count > 1").select("hash", "check")
     overlapping = singles.join(twice, ["hash", "check"], "left_semi").select(*KEY, F.col("at").alias("start"), (F.col("at") + 1).alias("end"))
     spans = equal.select(*KEY, "start", "end").unionByName(overlapping)
-    return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("places"))
+    found = stage(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("places")), "passages")
+    discard(texts, runs, contents, singles)
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
