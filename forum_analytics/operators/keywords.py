@@ -13,8 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary the driver will turn into expressions.
-MAX_KEYWORDS = 10_000
 # Regex metacharacters escaped so keywords match as literal text.
 _META = set("\\.[]{}()<>*+-=!?^$|&#~ ")
 # A mention in whole-word mode may not touch a letter, digit or underscore.
@@ -38,18 +36,15 @@ def topic_pattern(keywords: Sequence[str], whole_word: bool = False) -> str:
 def load_dictionary(keywords: DataFrame, dictionary: str) -> dict[str, list[str]]:
     """Topic -> keywords of one dictionary of a ``(dictionary, topic, keyword)`` table.
 
-    The dictionary is configuration, not data: its size is checked against
-    ``MAX_KEYWORDS`` before it is brought to the driver to build expressions.
+    The dictionary is configuration, not data: it does not grow with the
+    archive, and is brought to the driver to build expressions.
     """
     rows = (
         keywords.filter(F.col("dictionary") == dictionary)
         .select("topic", "keyword")
         .distinct()
-        .limit(MAX_KEYWORDS + 1)
         .collect()
     )
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"dictionary {dictionary!r} has more than {MAX_KEYWORDS} keywords")
     topics: dict[str, list[str]] = {}
     for r in rows:
         topics.setdefault(r["topic"], []).append(r["keyword"])

@@ -76,10 +76,11 @@ def lexicon_scores(occurrences: DataFrame, lexicon: DataFrame, id_col: str = "id
 
     ``occurrences`` must hold a row for every document (empty documents with
     a null token), so every document gets a score; no join back is needed.
+    Weights are summed as decimals, so that opposite ones cancel to exactly 0.
     """
-    lex = bounded_broadcast(lexicon.select("word", "weight"))
+    lex = bounded_broadcast(lexicon.select("word", F.col("weight").cast("decimal(20,10)").alias("weight")))
     scored = occurrences.join(lex, F.lower(occurrences["token"]) == lex["word"], "left")
-    sums = scored.groupBy(id_col).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("score"))
+    sums = scored.groupBy(id_col).agg(F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)).alias("score"))
     label = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
     return sums.withColumn("sentiment", label)
 

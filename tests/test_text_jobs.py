@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -56,12 +57,12 @@ def test_annotation_chain_matches_python(spark, sf_small):
     got = {r.id: r.lemmas for r in text_jobs.lemmatized_tokens(spark, sf_small).collect()}
     assert got == expected
 
-    lex = {r.word: r.weight for r in read_table(spark, sf_small, "sentiment_lexicon").collect()}
+    lex = {r.word: Decimal(str(r.weight)) for r in read_table(spark, sf_small, "sentiment_lexicon").collect()}
     scores = {r.id: (r.score, r.sentiment) for r in text_jobs.lexicon_sentiment(spark, sf_small).collect()}
     for i, toks in expected.items():
-        s = sum(lex.get(t.lower(), 0.0) for t in toks)
+        s = float(sum(lex.get(t.lower(), Decimal(0)) for t in toks))
         assert scores[i][0] == pytest.approx(s, abs=1e-9)
-        assert scores[i][1] == ("positive" if s > 0 else "negative" if s < 0 else "neutral") or abs(s) < 1e-9
+        assert scores[i][1] == ("positive" if s > 0 else "negative" if s < 0 else "neutral")
     labels = Counter(v[1] for v in scores.values())
     assert set(labels) == {"positive", "negative", "neutral"}
 
