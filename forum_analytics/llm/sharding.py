@@ -1,69 +1,88 @@
-"""Even shards that keep linked documents together, by balanced label propagation.
+"""Even shards that keep linked documents together, by packing whole groups largest first.
 
-Linked documents start spread over the shards.  In each pass every one wishes
-for the shard that holds most of its group among those with room, and as many
-move as there is room for, so no shard ever outgrows its quota.  Documents
-without links fill what is left at the end.
+Groups of one size are interchangeable, so how many of each size every shard
+takes is settled from the counts per size alone.  A shard takes the largest
+groups that still fit, and documents without links, groups of one, fill what
+is left.  Only groups for which no shard has enough room left are cut.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forum_analytics.llm.common import read_table, stage, with_position
 
 SHARDS = 16
-# Passes at most.  A group of ordinary size settles in one or two; one that fills several shards takes one for each.
-PASSES = 12
-
-
-def per_shard(values: list[int], shard: str):
-    """The value of ``values`` for the shard in a column."""
-    return F.get(F.array(*map(F.lit, values)), F.col(shard))
-
-
-def propagate(linked: DataFrame, quotas: list[int], passes: int = PASSES) -> DataFrame:
-    """Move the rows of ``linked`` (_row, _group, shard) towards their groups while each shard stays within its quota."""
-    for _ in range(passes):
-        held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-        room = [quota - held.get(shard, 0) for shard, quota in enumerate(quotas)]
-        votes = linked.groupBy("_group", "shard").count()
-        votes = votes.select("_group", "shard", F.struct("count", F.xxhash64("_group", "shard").alias("tie"), "shard").alias("vote"))
-        best = votes.where(per_shard(room, "shard") > 0).groupBy("_group").agg(F.max("vote").alias("best"))
-        wish = F.when(F.col("best") > F.col("vote"), F.col("best.shard"))
-        wishes = linked.join(votes, ["_group", "shard"]).join(best, "_group", "left")
-        wishes = stage(wishes.select("_row", "_group", "shard", wish.alias("wish")), "shard-wishes")
-        if wishes.where("wish is not null").isEmpty():
-            break
-        granted = F.col("_place") < per_shard(room, "wish")
-        ranked = with_position(wishes.withColumn("_to", F.coalesce("wish", F.lit(-1))), ["_to"], ["_group", "_row"], "_place")
-        linked = stage(ranked.select("_row", "_group", F.when(granted, F.col("wish")).otherwise(F.col("shard")).alias("shard")), "shard-moves")
-    return linked
+
+
+def pack(stock: dict[int, int], quotas: list[int]) -> tuple[dict[int, list[int]], list[int]]:
+    """How many of the ``stock`` (size: count) each shard takes whole, by size, and the room that stays in each shard.
+
+    What is left over is larger than the room of any shard, so it is fewer
+    groups than there are shards.
+    """
+    left = dict(sorted(stock.items(), reverse=True))
+    taken, rooms = {size: [0] * len(quotas) for size in left}, []
+    for shard, room in enumerate(quotas):
+        for size in [size for size in left if size <= room]:
+            count = min(left[size], room // size)
+            taken[size][shard] = count
+            room -= count * size
+            left[size] -= count
+            if not left[size]:
+                del left[size]
+        rooms.append(room)
+    return taken, rooms
+
+
+def passed(ends: Column, place: Column) -> Column:
+    """How many of the rising ``ends`` lie at or before ``place``."""
+    return F.size(F.filter(ends, lambda end: end <= place))
 
 
 def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in it) to a written table with a ``_group``.
 
     The numbers of rows of any two shards differ by at most one.  Rows of one
-    group share a shard as far as the quotas allow; a group larger than a
-    shard fills as few as it can.  Needs a unique ``_row``.
+    group share a shard, but for fewer than ``shards`` groups that fit nowhere
+    whole; a group larger than a shard is packed as full shards and a rest.
+    Needs a unique ``_row``.
     """
-    sizes = rows.groupBy("_group").count()
-    grouped = stage(rows.select("_row", "_group").join(sizes, "_group").withColumn("_linked", F.col("count") > 1), "shard-groups")
-    total = grouped.count()
+    total = rows.count()
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
-    ranked = stage(with_position(grouped.select("_row", "_group", "_linked"), ["_linked"], ["_row"], "_place"), "shard-start")
-    start = ranked.where("_linked").select("_row", "_group", (F.col("_place") % shards).cast("int").alias("shard"))
-    linked = propagate(stage(start, "shard-start"), quotas)
-    held = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-    ends = list(accumulate(quota - held.get(shard, 0) for shard, quota in enumerate(quotas)))
-    shard = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("_place")))
-    filled = ranked.where("not _linked").select("_row", "_group", shard.alias("shard"))
-    placed = stage(rows.join(linked.unionByName(filled).select("_row", "shard"), "_row"), "shard-rows")
-    return with_position(placed, ["shard"], ["_row"], "slot")
+    # Fewer groups than shards can be larger than a shard.
+    large = [r["_group"] for r in rows.groupBy("_group").count().where(F.col("count") > quotas[0]).collect()]
+    full = F.lit(max(1, quotas[-1]))
+    numbered = with_position(rows, ["_group"], ["_row"], "_member")
+    piece = F.when(F.col("_group").isin(large), F.floor(F.col("_member") / full)).otherwise(F.lit(0)).cast("long")
+    members = stage(numbered.withColumn("_piece", piece), "shard-members")
+    pieces = stage(members.groupBy("_group", "_piece").agg(F.count("*").alias("_size")), "shard-pieces")
+    stock = {r["_size"]: r["count"] for r in pieces.groupBy("_size").count().collect()}
+    taken, rooms = pack(stock, quotas)
+
+    # Pieces that fit nowhere whole are laid row by row into the room that stays, the largest first.
+    plan, line = [], 0
+    for size, counts in taken.items():
+        plan.append((size, list(accumulate(counts)), line))
+        line += (stock[size] - sum(counts)) * size
+    order = sorted(range(shards), key=lambda shard: -rooms[shard])
+    room_ends = F.array(*(F.lit(end).cast("long") for end in accumulate(rooms[shard] for shard in order)))
+    table = rows.sparkSession.createDataFrame(plan, "_size long, _ends array<long>, _line long")
+    ranked = with_position(pieces, ["_size"], ["_group", "_piece"], "_place").join(F.broadcast(table), "_size")
+    over = F.col("_place") - F.element_at("_ends", -1)
+    homes = ranked.select(
+        "_group",
+        "_piece",
+        F.when(over < 0, passed(F.col("_ends"), F.col("_place"))).alias("_home"),
+        (F.col("_line") + over * F.col("_size")).alias("_line"),
+    )
+    in_piece = F.when(F.col("_group").isin(large), F.col("_member") % full).otherwise(F.col("_member"))
+    rest = F.get(F.array(*map(F.lit, order)), passed(room_ends, F.col("_line") + in_piece))
+    placed = members.join(homes, ["_group", "_piece"]).select(*rows.columns, F.coalesce("_home", rest).alias("shard"))
+    return with_position(stage(placed, "shard-rows"), ["shard"], ["_row"], "slot")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

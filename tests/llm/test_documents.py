@@ -57,6 +57,30 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sum(len(homes[g]) > 1 for g in range(1, 21)) <= 2
 
 
+@pytest.mark.parametrize(
+    ("sizes", "shards", "cut"),
+    [
+        ([2] * 160, 16, 0),  # every text twice, so that no lone row leaves room
+        ([2] * 168, 16, 8),  # 21 rows a shard, so that each has one row of a pair
+        ([300] + [2] * 80 + [1] * 20, 24, 0),  # a group that fills 15 of 24 shards
+        ([2] + [1] * 15, 16, 0),
+        ([1] * 5, 16, 0),
+        ([7] * 9 + [3] * 30, 4, 3),
+    ],
+)
+def test_shards_cut_no_more_groups_than_they_must(spark, sizes, shards, cut):
+    groups = [group for group, size in enumerate(sizes) for _ in range(size)]
+    rows = stage(spark.createDataFrame(list(enumerate(groups)), "_row long, _group long"), "test-rows")
+    placed = sharding.balanced_shards(rows, shards).collect()
+    assert sorted(r["_row"] for r in placed) == list(range(len(groups)))
+    held, homes = Counter(r["shard"] for r in placed), defaultdict(set)
+    assert {held[shard] for shard in range(shards)} <= {len(groups) // shards, -(-len(groups) // shards)}
+    for row in placed:
+        homes[row["_group"]].add(row["shard"])
+    fewest = {group: -(-size // max(1, len(groups) // shards)) if size > -(-len(groups) // shards) else 1 for group, size in enumerate(sizes)}
+    assert sum(len(homes[group]) > fewest[group] for group in fewest) <= cut
+
+
 def test_benchmark_passages(spark):
     item = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([(7, item), (8, "Short item"), (9, ""), (None, None), (7, item)], "item_id long, text string")
