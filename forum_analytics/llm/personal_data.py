@@ -1,11 +1,12 @@
 """Personal data in texts: exact patterns, and a semi-Markov conditional random field for what they miss.
 
 The patterns find e-mail and IP addresses, payment cards and international
-phone numbers; all of their spans are kept.  The model then reads every region
-of a text that has digits or an @.  It scores whole candidate spans, and
-dynamic programming over spans of bounded length chooses boundaries and kinds
-together.  It learns from the patterns' own finds, half of them without their
-leading plus sign, so it also finds numbers written in a national style.
+phone numbers; all of their spans are kept.  The model then reads what they
+leave of every region of a text that has digits or an @.  It scores whole
+candidate spans, and dynamic programming over spans of bounded length chooses
+boundaries and kinds together.  It learns from the patterns' own finds, half of
+them without their leading plus sign or country code, so it also finds numbers
+written in a national style.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+PLUS = re.compile(r"\+")
+COUNTRY = re.compile(r"\+(?:[0-9]{1,3}[ .-]+)?")
 # Neighbouring words that have a digit or an @; spans never leave such a region.
 REGION = re.compile(r"[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+")
 ATOM = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
@@ -103,10 +106,11 @@ FEATURES = len(span_features("", 0, 0))
 
 
 class Lattice:
-    """All candidate spans of one region: atoms ``left`` to ``right`` and their features."""
+    """All candidate spans of ``text`` from ``start`` to ``end``: atoms ``left`` to ``right`` and their features."""
 
-    def __init__(self, text: str):
-        self.cuts = [m.start() for m in ATOM.finditer(text)] + [len(text)]
+    def __init__(self, text: str, start: int = 0, end: int | None = None):
+        end = len(text) if end is None else end
+        self.cuts = [m.start() for m in ATOM.finditer(text, start, end)] + [end]
         self.size = len(self.cuts) - 1
         self.spans = [
             (left, right)
@@ -180,7 +184,8 @@ def learn_spans(docs: DataFrame, regions: int = SAMPLE_REGIONS, steps: int = 60)
         spans = pattern_spans(text)
         if number % 2 and [kind for kind, _, _ in spans] == ["phone"] and spans[0][1] == text.find("+"):
             start = spans[0][1]
-            text, spans = text[:start] + text[start + 1 :], [("phone", start, spans[0][2] - 1)]
+            size = (COUNTRY if number % 4 == 3 else PLUS).match(text, start).end() - start
+            text, spans = text[:start] + text[start + size :], [("phone", start, spans[0][2] - size)]
         lattice = Lattice(text)
         truth = np.zeros((len(lattice.spans), len(KINDS)))
         where = {(lattice.cuts[left], lattice.cuts[right]): i for i, (left, right) in enumerate(lattice.spans)}
@@ -198,16 +203,27 @@ def learn_spans(docs: DataFrame, regions: int = SAMPLE_REGIONS, steps: int = 60)
     return weights
 
 
+def open_parts(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """Start and end of what the ``known`` spans leave of each region; some parts are empty."""
+    fixed, at, taken = sorted(span[1:] for span in known), 0, 0
+    for region in REGION.finditer(text):
+        start, end = region.span()
+        while at < len(fixed) and fixed[at][0] < end:
+            yield max(start, taken), fixed[at][0]
+            taken = max(taken, fixed[at][1])
+            at += 1
+        yield max(start, taken), end
+
+
 def find_spans(text: str | None, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """The patterns' spans and those that the model adds, which never overlap them."""
     if not text:
         return [], []
     known, added = pattern_spans(text), []
-    for region in REGION.finditer(text):
-        start, end = region.span()
-        if any(s < end and start < e for _, s, e in known) or len(digits_of(region[0])) < 9 and "@" not in region[0]:
-            continue
-        added += [(kind, start + s, start + e) for kind, s, e in Lattice(region[0]).best(weights)]
+    for start, end in open_parts(text, known):
+        part = text[start:end]
+        if "@" in part or len(digits_of(part)) >= 9:
+            added += Lattice(text, start, end).best(weights)
     return known, added
 
 

@@ -123,13 +123,16 @@ def test_personal_data_spans():
 
 
 def test_personal_data_model_learns_spans_that_the_patterns_miss(spark):
-    # Invented numbers; the last text has one in a national style.
+    # Invented numbers and addresses; two texts have a number in a national style, one of them right after an address.
     rows = [(i, f"call +1 ({200 + i}) 555-{1000 + i} or see page {i} of {3 * i}") for i in range(300)]
     rows += [(900, "ring (212) 555-0188 now"), (901, None), (902, "chapter 12 of 30")]
+    rows += [(903, "bob@example.org,(212)555-0188")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r["doc_id"]: r for r in personal_data.personal_spans(docs, personal_data.learn_spans(docs)).collect()}
     assert all(len(found[i]["known"]) == 1 and not found[i]["added"] for i in range(300))
     assert not found[901]["known"] and not found[902]["added"]
+    assert found[900]["added"] == ["phone:5:19"]
+    assert (found[903]["known"], found[903]["added"]) == (["email:0:15"], ["phone:16:29"])
 
 
 def test_held_out_language_and_quality(spark, sf_small):
