@@ -4,7 +4,8 @@ Texts are cut where the smallest hash within reach changes, so that equal
 strings lie in pieces with the same hash, and each hash's pieces form a shard
 of their own.  Hashes that occur once and all but the first of equal pieces
 need no sorting.  The suffixes of what remains are ordered by induced sorting,
-and neighbours that share enough bytes are repetitions.
+and neighbours that share enough bytes are repetitions.  Where too much text shares
+one hash to be sorted in memory, its windows are compared by hash instead.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from forum_analytics.llm.windows import anchors, widen, window_hashes
 
 WINDOW_BYTES = 100
 ANCHOR_BYTES = 20
-# Bytes of pieces that are sorted together; a larger group of one hash is sorted alone.
+# Bytes of pieces after which a shard takes no further hash.
 SHARD_BYTES = 1 << 21
+# Bytes that the pieces of one hash may have and still be sorted in the memory of one task.
+GROUP_BYTES = 1 << 22
 BYTE_HASHES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 
 
@@ -137,7 +140,32 @@ def sorted_shards(rows: DataFrame, window: int) -> DataFrame:
     return ordered.select(*KEY, "anchor", "start", "content").mapInArrow(run, "_doc long, _text int, start int, end int")
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def compared_windows(texts: DataFrame, doc_type: str, window: int) -> DataFrame:
+    """Spans of the windows in the listed ``places`` that occur earlier in one of them, by a hash of 128 bits."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, 1):
+            units = BYTE_HASHES[np.frombuffer(batch.column(3)[0].as_py().encode(), np.uint8)]
+            for place in batch.column(4)[0].as_py():
+                part = units[place["start"] : place["end"]]
+                first, second = (window_hashes(u, window).view(np.int64) for u in (part, ~part))
+                keys = [batch.column(i).take(pa.array(np.zeros(len(first), np.int64))) for i in (0, 1, 2)]
+                at = np.arange(place["start"], place["start"] + len(first), dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, (at, first, second))], [*KEY, "doc_id", "start", "hash", "check"])
+
+    schema = f"_doc long, _text int, doc_id {doc_type}, start int, hash long, check long"
+    windows = stage(texts.select(*KEY, "doc_id", "text", "places").mapInArrow(run, schema), "byte-windows")
+    first = F.min(F.struct("doc_id", "_text", "start", "_doc")).alias("first")
+    twice = windows.groupBy("hash", "check").agg(F.count("*").alias("rows"), first).where("rows > 1")
+    later = windows.join(twice, ["hash", "check"]).where(
+        (F.col("first.start") != F.col("start")) | (F.col("first._doc") != F.col("_doc")) | (F.col("first._text") != F.col("_text"))
+    )
+    spans = stage(later.select(*KEY, "start", (F.col("start") + window).alias("end")), "byte-window-spans")
+    discard(windows)
+    return spans
+
+
+def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """For each text with strings of ``window`` bytes that occur earlier, its key and the ``spans`` they cover."""
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     cut = stage(cut_pieces(docs, window), "byte-pieces")
@@ -156,25 +184,35 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         ~(F.col("first.rank.start").eqNullSafe(F.col("start")) & (F.col("first._doc") == F.col("_doc")) & (F.col("first.rank._text") == F.col("_text")))
     )
     # Pieces that differ from others of their hash, or may repeat themselves, are left to sort.
-    several = firsts.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("several"))
-    first = firsts.join(several, "anchor", "left").where("several or first.recurs")
-    wanted = first.select("first._doc", "first.rank._text", F.struct("anchor", "first.rank.start", "first.end", "first.recurs").alias("place"))
-    wanted = wanted.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
-    rest = contents(texts.drop("places").join(wanted, KEY), doc_type, whole=True)
+    sizes = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("several"), F.sum(F.expr("first.end - first.rank.start")).alias("bytes"))
+    groups = sizes.select("anchor", "several", (F.col("bytes") > group_bytes).alias("large")).where("several or large")
+    groups = stage(groups, "byte-groups")
+    first = firsts.join(groups, "anchor", "left").where("several or first.recurs")
+
+    def with_places(chosen: str) -> DataFrame:
+        place = F.struct("anchor", "first.rank.start", "first.end", "first.recurs").alias("place")
+        wanted = first.where(chosen).select("first._doc", "first.rank._text", place)
+        return texts.drop("places").join(wanted.groupBy(*KEY).agg(F.collect_set("place").alias("places")), KEY)
+
+    rest = contents(with_places("not coalesce(large, false)"), doc_type, whole=True)
     spans = copies.select(*KEY, "start", "end").unionByName(sorted_shards(rest, window))
+    compared = [] if groups.where("large").isEmpty() else [compared_windows(with_places("large"), doc_type, window)]
+    for more in compared:
+        spans = spans.unionByName(more)
     repeated = stage(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-bytes")
-    discard(texts, found, firsts)
+    discard(texts, found, firsts, groups, *compared)
     return repeated
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``docs`` without the bytes in any ``window`` bytes that also start earlier.
 
     Earlier means in a row with a smaller doc_id, or before in the same text.
     Returns doc_id, n_bytes, n_removed, n_spans (runs removed) and the kept
     bytes, which need not be valid text any more.  A null text is empty, a
     null doc_id comes first, rows that repeat id and text count as one, and
-    other columns are not read.
+    other columns are not read.  Pieces of one hash with more than
+    ``group_bytes`` are not sorted in memory but compared window by window.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +233,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
 
     rows = keyed(docs)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    joined = rows.join(repeated_spans(rows, window), KEY, "left").select("doc_id", "text", "spans")
+    joined = rows.join(repeated_spans(rows, window, group_bytes), KEY, "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(run, f"doc_id {doc_type}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from forum_analytics.llm.repeated_bytes import remove_repeated_bytes
+from forum_analytics.llm import repeated_bytes
+from forum_analytics.llm.repeated_bytes import GROUP_BYTES, remove_repeated_bytes
 from forum_analytics.llm.repeated_passages import remove_repeated_passages
 from forum_analytics.llm.simhash import close_pairs, near_duplicate_groups, simhash
 from forum_analytics.llm.suffix_sort import LetterQueues, suffix_order
@@ -65,8 +67,9 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert row["text"] == " ".join(w for i, w in enumerate(own) if i not in gone)
 
 
-def test_repeated_bytes_match_brute_force(docs, texts):
-    found = {r["doc_id"]: r for r in remove_repeated_bytes(docs).collect()}
+@pytest.mark.parametrize("group_bytes", [GROUP_BYTES, 0, 300])
+def test_repeated_bytes_match_brute_force(docs, texts, group_bytes):
+    found = {r["doc_id"]: r for r in remove_repeated_bytes(docs, group_bytes=group_bytes).collect()}
     seen = set()
     for number, text in enumerate(texts):
         data = (text or "").encode()
@@ -81,6 +84,20 @@ def test_repeated_bytes_match_brute_force(docs, texts):
         assert bytes(row["kept"]) == bytes(b for i, b in enumerate(data) if i not in gone)
 
 
+def test_a_phrase_in_every_text_is_not_sorted_in_one_task(spark, monkeypatch):
+    phrase = "the same phrase stands in every one of these texts, whatever is written before it and after it. " * 2
+    docs = spark.createDataFrame([(i, f"{i * 7919:040d}{phrase}{i * 104729:040d}") for i in range(200)], "doc_id long, text string")
+    sort, largest = repeated_bytes.sorted_shards, []
+
+    def watched(rows, window):
+        largest.append(rows.groupBy("anchor").agg(F.sum(F.length("content")).alias("bytes")).agg(F.max("bytes")).first()[0] or 0)
+        return sort(rows, window)
+
+    monkeypatch.setattr(repeated_bytes, "sorted_shards", watched)
+    assert remove_repeated_bytes(docs, group_bytes=4000).where(f"n_removed >= {len(phrase)}").count() == 199
+    assert largest[0] <= 4000
+
+
 def test_empty_tables(no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
     assert remove_repeated_passages(no_docs).count() == 0
