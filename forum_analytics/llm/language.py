@@ -111,6 +111,8 @@ def decode(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
     for grams in ngrams(text):
         total += model.weights.take(grams, axis=0).sum(axis=0, dtype=np.float64)
         count += len(grams)
+    if not count:
+        return UNDETERMINED, 0.0, True
     odds = total / count * min(count, EVIDENCE)
     losses = np.logaddexp(0, -model.codes * odds) @ model.trust
     belief = np.exp(losses.min() - losses)
@@ -123,7 +125,8 @@ def decode(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``(doc_id, lang_pred, score, ambiguous)`` for every row of ``docs``, from its whole text alone.
 
-    A null text or one without letters is ``und`` with score 0.
+    A null text, one without letters or one too short for an n-gram is ``und``
+    with score 0.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 

@@ -158,6 +158,13 @@ def test_models_take_odd_and_empty_tables(spark, request, table):
     assert quality_rules.measured(rows).count() == count
 
 
+def test_a_text_without_ngrams_has_no_language():
+    weights = np.zeros((1 << language.BUCKET_BITS, 1), np.float32)
+    model = language.LanguageModel(["de", "en"], np.array([[-1], [1]]), weights, np.ones(1))
+    assert language.decode(model, "a") == (language.UNDETERMINED, 0.0, True)
+    assert language.decode(model, "ab")[1] == 0.5
+
+
 def test_codewords_stay_apart():
     for count in (2, 4, 7, 12):
         codes = language.codewords(count)
