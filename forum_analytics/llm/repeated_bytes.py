@@ -60,7 +60,7 @@ def cut_pieces(texts: DataFrame, window: int) -> DataFrame:
             columns = [*keys, anchor, start.astype(np.int32), end.astype(np.int32), recurs.astype(bool)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEY, "anchor", "start", "end", "recurs"])
 
-    return texts.select(*KEY, "text").mapInArrow(run, "_doc long, _text int, anchor long, start int, end int, recurs boolean")
+    return texts.select(*KEY, "text").mapInArrow(run, "_doc long, _text long, anchor long, start int, end int, recurs boolean")
 
 
 def contents(texts: DataFrame, doc_type: str, whole: bool) -> DataFrame:
@@ -81,7 +81,7 @@ def contents(texts: DataFrame, doc_type: str, whole: bool) -> DataFrame:
             columns = [*keys, *map(pa.array, numbers), pa.array(values, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, [*KEY, "doc_id", "anchor", "start", "end", "recurs", "content"])
 
-    schema = f"_doc long, _text int, doc_id {doc_type}, anchor long, start int, end int, recurs boolean, content binary"
+    schema = f"_doc long, _text long, doc_id {doc_type}, anchor long, start int, end int, recurs boolean, content binary"
     return texts.select(*KEY, "doc_id", "text", "places").mapInArrow(run, schema)
 
 
@@ -122,7 +122,7 @@ def sorted_shards(rows: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def batch_of(found: Iterator[tuple]) -> pa.RecordBatch:
             columns = list(zip(*found, strict=True)) or [()] * 4
-            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32()]
+            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [*KEY, "start", "end"])
 
         group, held = [], 0
@@ -137,7 +137,7 @@ def sorted_shards(rows: DataFrame, window: int) -> DataFrame:
             yield batch_of(solve(group))
 
     ordered = rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "_text", "start")
-    return ordered.select(*KEY, "anchor", "start", "content").mapInArrow(run, "_doc long, _text int, start int, end int")
+    return ordered.select(*KEY, "anchor", "start", "content").mapInArrow(run, "_doc long, _text long, start int, end int")
 
 
 def compared_windows(texts: DataFrame, doc_type: str, window: int) -> DataFrame:
@@ -153,7 +153,7 @@ def compared_windows(texts: DataFrame, doc_type: str, window: int) -> DataFrame:
                 at = np.arange(place["start"], place["start"] + len(first), dtype=np.int32)
                 yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, (at, first, second))], [*KEY, "doc_id", "start", "hash", "check"])
 
-    schema = f"_doc long, _text int, doc_id {doc_type}, start int, hash long, check long"
+    schema = f"_doc long, _text long, doc_id {doc_type}, start int, hash long, check long"
     windows = stage(texts.select(*KEY, "doc_id", "text", "places").mapInArrow(run, schema), "byte-windows")
     first = F.min(F.struct("doc_id", "_text", "start", "_doc")).alias("first")
     twice = windows.groupBy("hash", "check").agg(F.count("*").alias("rows"), first).where("rows > 1")

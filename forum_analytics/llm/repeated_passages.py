@@ -35,7 +35,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     number = F.col("doc_id") if docs.schema["doc_id"].dataType == LongType() else F.xxhash64("doc_id")
     return docs.select(
-        "doc_id", text.alias("text"), F.coalesce(number, F.lit(-1)).cast("long").alias("_doc"), F.hash(text).alias("_text")
+        "doc_id", text.alias("text"), F.coalesce(number, F.lit(-1)).cast("long").alias("_doc"), F.xxhash64(text).alias("_text")
     )
 
 
@@ -74,7 +74,7 @@ def compared(texts: DataFrame, window: int, length: int, before: int) -> DataFra
             columns = [*keys, at.astype(np.int32), hashes.view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEY, "at", "hash"])
 
-    return texts.mapInArrow(run, "_doc long, _text int, at int, hash long")
+    return texts.mapInArrow(run, "_doc long, _text long, at int, hash long")
 
 
 def runs_of_windows(texts: DataFrame, window: int, shortest: int, before: int) -> DataFrame:
@@ -99,7 +99,7 @@ def runs_of_windows(texts: DataFrame, window: int, shortest: int, before: int) -
                 yield anchor, start, end, twice, xxhash.xxh3_128_digest(b" ".join(words[start : end + window - 1]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()]
         for batch in slices(batches, 64):
             lists = (c.to_pylist() for c in batch.columns)
             rows = [(doc, key, *found) for doc, key, text, places in zip(*lists, strict=True) for found in of_text(text, places)]
@@ -107,7 +107,7 @@ def runs_of_windows(texts: DataFrame, window: int, shortest: int, before: int) -
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, [*KEY, "anchor", "start", "end", "recurs", "content"])
 
-    schema = "_doc long, _text int, anchor long, start int, end int, recurs boolean, content binary"
+    schema = "_doc long, _text long, anchor long, start int, end int, recurs boolean, content binary"
     return texts.mapInArrow(run, schema)
 
 
@@ -126,7 +126,7 @@ def single_windows(texts: DataFrame, window: int) -> DataFrame:
             columns = [*keys, at.astype(np.int32), first.view(np.int64), second.view(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEY, "at", "hash", "check"])
 
-    return texts.mapInArrow(run, "_doc long, _text int, at int, hash long, check long")
+    return texts.mapInArrow(run, "_doc long, _text long, at int, hash long, check long")
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forum_analytics.llm import repeated_bytes
 from forum_analytics.llm.repeated_bytes import GROUP_BYTES, remove_repeated_bytes
-from forum_analytics.llm.repeated_passages import remove_repeated_passages
+from forum_analytics.llm.repeated_passages import KEY, keyed, remove_repeated_passages
 from forum_analytics.llm.simhash import close_pairs, near_duplicate_groups, simhash
 from forum_analytics.llm.suffix_sort import LetterQueues, suffix_order
 
@@ -56,6 +56,11 @@ def test_groups_of_documents(docs, texts):
     assert {found[i] for i in empty} == {min(empty)}
 
 
+def test_keys_tell_many_texts_without_an_id_apart(spark):
+    docs = spark.range(400_000).select(F.lit(None).cast("long").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert keyed(docs).select(KEY).distinct().count() == 400_000
+
+
 def test_repeated_passages_match_brute_force(docs, texts):
     words = [re.findall(r"[^\x20\x09-\x0D]+", t or "") for t in texts]
     windows = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))
