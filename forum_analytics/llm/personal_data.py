@@ -279,7 +279,9 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.struct(F.array_position(F.array(*map(F.lit, KINDS)), parts[0]), parts[1].cast("long"), span.alias("span"))
 
     ordered = F.transform(F.array_sort(F.transform(every, place)), lambda entry: entry["span"])
-    counts = [F.size(F.filter("known", lambda span, k=k: span.startswith(f"{k}:"))).cast("long").alias(f"n_{k}") for k in KINDS]
+    def count(kind):
+        return F.size(F.filter("known", lambda span: span.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *counts, F.sha2(F.array_join("known", ","), 256).alias("base_sha256"), F.array_join(ordered, ",").alias("spans")
+        "doc_id", *map(count, KINDS), F.sha2(F.array_join("known", ","), 256).alias("base_sha256"), F.array_join(ordered, ",").alias("spans")
     )

@@ -1,5 +1,6 @@
 """Packing, sharding, quality, language, benchmark and personal-data operators on small made-up tables."""
 
+import hashlib
 import os
 from collections import Counter, defaultdict
 
@@ -122,6 +123,17 @@ def test_personal_data_spans():
     assert personal_data.mask("call +1 212 555 0188.", [("phone", 5, 20)]) == "call [phone]."
 
 
+def test_personal_data_counts_and_digest(spark, tmp_path):
+    # Invented addresses and numbers.
+    rows = [(1, "a@b.org and c@d.example, +1 (212) 555-0188"), (2, "10.0.0.1 or 4111 1111 1111 1111, e@f.org"), (3, None), (4, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r["doc_id"]: r for r in personal_data.personal_data(spark, str(tmp_path)).collect()}
+    counts = {i: [r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]] for i, r in found.items()}
+    assert counts == {1: [2, 0, 0, 1], 2: [1, 1, 1, 0], 3: [0] * 4, 4: [0] * 4}
+    known = {1: "email:0:7,email:12:23,phone:25:42", 2: "email:33:40,ip:0:8,card:12:31", 3: "", 4: ""}
+    assert {i: r["base_sha256"] for i, r in found.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in known.items()}
+
+
 def test_personal_data_model_learns_spans_that_the_patterns_miss(spark):
     # Invented numbers and addresses; two texts have a number in a national style, one of them right after an address.
     rows = [(i, f"call +1 ({200 + i}) 555-{1000 + i} or see page {i} of {3 * i}") for i in range(300)]
