@@ -77,6 +77,15 @@ def _last_non_empty(arr: Column) -> Column:
     return F.coalesce(F.array_max(positions), F.lit(0))
 
 
+def sentences(c: str | Column) -> Column:
+    """The sentences of a text in order, without spaces at either end; empty ones are dropped.
+
+    A sentence ends after '.', '!' or '?' when a space or the end of the text
+    follows, so 'v1.2' stays whole and an abbreviation ends a sentence.
+    """
+    return F.filter(F.transform(F.split(_col(c), "(?<=[.!?]) ", -1), lambda x: F.trim(x)), lambda x: x != "")
+
+
 # Split pattern of ``word_tokens``: any character that is not an ASCII letter, digit or underscore.
 ASCII_NON_WORD = r"[^A-Za-z0-9_]"
 

@@ -12,12 +12,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forum_analytics.functions.text import word_tokens
+from forum_analytics.functions.text import ASCII_NON_WORD, word_tokens
 from forum_analytics.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from forum_analytics.operators.terms import document_term_counts
 
@@ -167,6 +168,27 @@ class NaiveBayesModel:
                                tuple(meta["stop_words"]), meta.get("vocab_size"))
 
 
+def title_model(train: DataFrame, vocab: Sequence[str], classes: Sequence[str], **settings) -> PipelineModel:
+    """One model from raw titles to class names, fitted on ``train`` (title, label_index).
+
+    It holds the tokeniser, the stop words, the vocabulary, the logistic
+    regression (``settings`` as for ``fit_logistic``) and the names of the
+    classes in index order, so a saved copy needs nothing else to score titles.
+    """
+    steps = [
+        RegexTokenizer(inputCol="title", outputCol="words", pattern=ASCII_NON_WORD, toLowercase=True),
+        StopWordsRemover(inputCol="words", outputCol="terms", stopWords=list(TITLE_STOP_WORDS)),
+        CountVectorizerModel.from_vocabulary(list(vocab), inputCol="terms", outputCol="features"),
+    ]
+    features = PipelineModel(steps).transform(train.select("title", "label_index")).select("features", "label_index").persist()
+    try:
+        fitted = fit_logistic(features, **settings)
+    finally:
+        features.unpersist()
+    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=list(classes))
+    return PipelineModel([*steps, fitted, names])
+
+
 def collect_vocabulary(vocab: DataFrame, limit: int) -> list[str]:
     """The vocabulary terms in rank order; ``vocab`` has at most ``limit`` rows by construction."""
     rows = vocab.orderBy("rank").limit(limit + 1).collect()

@@ -67,15 +67,14 @@ def topical_communities(topical_subs: DataFrame) -> DataFrame:
     return topical_subs.select("subreddit").distinct()
 
 
-def topical_comments(comments: DataFrame, topical_subs: DataFrame) -> DataFrame:
-    """Current comment versions whose community is one of the topical submissions' communities.
+def topical_comments(comments: DataFrame, communities: DataFrame) -> DataFrame:
+    """Current comment versions whose community is listed in ``communities``.
 
-    A semi join on the community name: the distinct name list is tiny, so
-    adaptive execution broadcasts it after measuring it, and a hot community
-    never meets a skewed shuffle join.
+    Give the list as a written table (see ``topical_communities``): Spark then
+    knows how small it is and filters the comments where they are, instead of
+    shuffling them, bodies included, by community.
     """
-    cur = current_versions(comments)
-    return cur.join(topical_communities(topical_subs), "subreddit", "left_semi").select(*comments.columns)
+    return current_versions(comments).join(communities, "subreddit", "left_semi").select(*comments.columns)
 
 
 def clean_comments(topical_comments_df: DataFrame) -> DataFrame:

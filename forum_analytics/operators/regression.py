@@ -83,6 +83,17 @@ def _names(schema: str | T.StructType) -> list[str]:
     return [part.strip().split(" ")[0] for part in schema.split(",")]
 
 
+def _scale(xx: np.ndarray) -> np.ndarray:
+    d = np.sqrt(np.clip(np.diag(xx), 0.0, None))
+    d[d == 0] = 1.0
+    return np.outer(d, d)
+
+
+def full_rank(xx: np.ndarray) -> bool:
+    """Whether the columns behind a cross-product block are linearly independent."""
+    return bool(np.linalg.eigvalsh(xx / _scale(xx)).min() > 1e-12)
+
+
 def scaled_pinv(xx: np.ndarray) -> np.ndarray:
     """Pseudo-inverse of a cross-product block after equilibrating it by its diagonal.
 
@@ -90,9 +101,7 @@ def scaled_pinv(xx: np.ndarray) -> np.ndarray:
     different scales; an all-zero column (a series that never moves) is left
     unscaled and gets a zero coefficient.
     """
-    d = np.sqrt(np.clip(np.diag(xx), 0.0, None))
-    d[d == 0] = 1.0
-    scale = np.outer(d, d)
+    scale = _scale(xx)
     return np.linalg.pinv(xx / scale, rcond=1e-13, hermitian=True) / scale
 
 

@@ -79,9 +79,11 @@ def explode_words(df: DataFrame, col: str, out: str = "word") -> DataFrame:
     return df.withColumn(out, F.explode(pieces))
 
 
-def explode_field(df: DataFrame, col: str, field: str, out: str | None = None) -> DataFrame:
-    """One row per element of a struct array's ``field``; rows with empty arrays vanish."""
-    return df.withColumn(out or field, F.explode(F.col(col)[field]))
+def explode_fields(df: DataFrame, col: str, fields: Sequence[str]) -> DataFrame:
+    """One row per element of the struct array ``col``, with the named fields in its place; empty arrays vanish."""
+    rest = [F.col(c) for c in df.columns if c != col]
+    return df.select(*rest, F.explode(col).alias(col)).select(*[c for c in df.columns if c != col],
+                                                              *[F.col(col)[f].alias(f) for f in fields])
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -137,10 +139,10 @@ def label_daily_counts(df: DataFrame, ts: str, group: str, label: str, value: st
 
 
 def label_ratio(df: DataFrame, keys: Sequence[str | Column], label: str = "sentiment",
-                pos: str = "positive", neg: str = "negative") -> DataFrame:
-    """``pos / (pos + neg)`` per key in one pass; keys lacking either side are dropped."""
+                pos: str = "positive", neg: str = "negative", both: bool = True) -> DataFrame:
+    """``pos / (pos + neg)`` per key in one pass; keys lacking either side (or, without ``both``, each side) are dropped."""
     counts = df.groupBy(*keys).agg(F.count_if(F.col(label) == pos).alias(pos), F.count_if(F.col(label) == neg).alias(neg))
-    counts = counts.filter((F.col(pos) > 0) & (F.col(neg) > 0))
+    counts = counts.filter((F.col(pos) > 0) & (F.col(neg) > 0) if both else (F.col(pos) + F.col(neg) > 0))
     return counts.withColumn("ratio", F.col(pos) / (F.col(pos) + F.col(neg)))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from forum_analytics.operators import stats
 from forum_analytics.operators.regression import (
+    full_rank,
     gram,
     matrices_by,
     matrix_of,
@@ -263,9 +264,12 @@ def var_order_selection(panel: DataFrame, keys: Sequence[str], pos: str, series:
 
 
 def fit_var(panel: DataFrame, keys: Sequence[str], pos: str, series: Sequence[str],
-            lag: int | Sequence[int] = 8) -> DataFrame:
+            lag: int | Sequence[int] = 8, independent: bool = False) -> DataFrame:
     """Least-squares VAR with a constant: one row per (equation, term, lag) with coef, stderr, t and p.
 
+    With ``independent``, a panel whose regressors are linearly dependent gets
+    no rows; otherwise it gets the smallest of its equally good coefficients.
+
     ``lag`` may list several orders; each is fitted on all its usable rows and
     the rows carry the model's ``order``.  Standard errors use the residual
     covariance with ``n - k*order - 1`` degrees of freedom; p-values are
@@ -288,6 +292,8 @@ def fit_var(panel: DataFrame, keys: Sequence[str], pos: str, series: Sequence[st
         mat = matrix_of(pdf)
         n = mat[0, 0]
         x, y = _var_blocks(k, order)
+        if independent and not full_rank(mat[np.ix_(x, x)]):
+            return []
         inv = scaled_pinv(mat[np.ix_(x, x)])
         b, uu = ssr_multi(mat, x, y)
         dof = n - k * order - 1

@@ -1,24 +1,24 @@
 """Token-level operators: lemmatising, word vectors and lexicon scores.
 
-Documents are exploded to one row per token occurrence (``id``, ``pos``,
-``token``), joined to a dictionary table and, where a per-document value is
-needed, regrouped by document id.  A document's group is bounded by its own
-length, so no group grows with the corpus.
+Documents are exploded once to one row per token occurrence (``id``, ``pos``,
+``token``), joined to the dictionary tables and grouped once by document.
+The joins are plain: Spark sends a dictionary to every executor when its files
+are small and shuffles it otherwise.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forum_analytics.operators.joins import bounded_broadcast
-
 
 def explode_tokens(docs: DataFrame, id_col: str, tokens_col: str, keep_empty: bool = False) -> DataFrame:
     """``(id, pos, token)`` per occurrence.
 
     Documents with no tokens give no rows, or, with ``keep_empty``, one row
-    with null ``pos`` and ``token`` so that a later regroup still sees them.
+    with null ``pos`` and ``token`` so that a later grouping still sees them.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     return docs.select(id_col, explode(tokens_col).alias("pos", "token"))
@@ -29,58 +29,55 @@ def lemma_table(lemmas: DataFrame) -> DataFrame:
     return lemmas.groupBy("form").agg(F.min("lemma").alias("lemma"))
 
 
+def with_lemmas(occurrences: DataFrame, lemmas: DataFrame) -> DataFrame:
+    """Each ``token`` replaced by the lemma of its lowercase form; unknown tokens stay as they are."""
+    lem = lemma_table(lemmas).select(F.col("form").alias("_form"), F.col("lemma").alias("_lemma"))
+    joined = occurrences.join(lem, F.lower(occurrences["token"]) == F.col("_form"), "left")
+    return joined.withColumn("token", F.coalesce("_lemma", "token")).drop("_form", "_lemma")
+
+
 def lemmatize(docs: DataFrame, lemmas: DataFrame, id_col: str = "id", tokens_col: str = "tokens",
               out_col: str = "lemmas") -> DataFrame:
-    """Replace each token by the lemma of its lowercase form; unknown tokens stay as they are.
-
-    Order and repeats are kept; a document with no tokens gets an empty array.
-    One shuffle regroups the occurrences by document.
-    """
-    occ = explode_tokens(docs, id_col, tokens_col, keep_empty=True)
-    lem = bounded_broadcast(lemma_table(lemmas))
-    mapped = occ.join(lem, F.lower(occ["token"]) == lem["form"], "left").select(
-        id_col, "pos", F.coalesce("lemma", "token").alias("word"))
-    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "word"))
+    """The lemmas of each document's tokens, in order and with repeats; no tokens give an empty array."""
+    mapped = with_lemmas(explode_tokens(docs, id_col, tokens_col, keep_empty=True), lemmas)
+    entry = F.when(F.col("pos").isNotNull(), F.struct("pos", "token"))
     regrouped = mapped.groupBy(id_col).agg(F.array_sort(F.collect_list(entry)).alias("_pw"))
-    return regrouped.select(id_col, F.transform("_pw", lambda x: x["word"]).alias(out_col))
+    return regrouped.select(id_col, F.transform("_pw", lambda x: x["token"]).alias(out_col))
 
 
 def vector_lookup(occurrences: DataFrame, vectors: DataFrame) -> DataFrame:
     """Attach the word vector (as doubles) of each token's lowercase form; null when absent."""
-    vec = bounded_broadcast(vectors.select("word", F.col("vector").cast("array<double>").alias("vector")))
-    return occurrences.join(vec, F.lower(occurrences["token"]) == vec["word"], "left").drop("word")
+    vec = vectors.select(F.col("word").alias("_word"), F.col("vector").cast("array<double>").alias("vector"))
+    return occurrences.join(vec, F.lower(occurrences["token"]) == F.col("_word"), "left").drop("_word")
 
 
-def mean_vectors(occurrences_with_vectors: DataFrame, id_col: str = "id") -> DataFrame:
-    """Element-wise mean of the found vectors per document, with the number found.
+def mean_vectors(occurrences_with_vectors: DataFrame, size: int, id_col: str = "id") -> DataFrame:
+    """Element-wise mean of the found vectors (of ``size`` numbers) per document, with the number found.
 
     ``occurrences_with_vectors`` must hold a row for every document (empty
-    documents with a null token).  Vectors are summed per document and
-    dimension with partial aggregation, so a long document never forms one
-    large group; documents with nothing found get a null embedding.
+    documents with a null token).  Every element is summed in one aggregate
+    with partial sums, so a document leaves each task as a single row; a
+    document with nothing found gets a null embedding.
     """
-    vec = F.coalesce(F.col("vector"), F.array().cast("array<double>"))
-    per_dim = occurrences_with_vectors.select(id_col, F.col("vector").isNotNull().alias("_hit"),
-                                              F.posexplode_outer(vec).alias("d", "v"))
-    per_dim = per_dim.groupBy(id_col, "d").agg(F.sum("v").alias("s"), F.count_if(F.col("_hit")).alias("n"))
-    entry = F.when(F.col("d").isNotNull(), F.struct("d", "s"))
-    per_doc = per_dim.groupBy(id_col).agg(F.array_sort(F.collect_list(entry)).alias("_ds"),
-                                          F.max("n").alias("found"))
-    found = F.coalesce(F.col("found"), F.lit(0)).cast("bigint")
-    embedding = F.when(found > 0, F.transform("_ds", lambda x: x["s"] / found))
-    return per_doc.select(id_col, embedding.alias("embedding"), found.alias("found"))
-
-
-def lexicon_scores(occurrences: DataFrame, lexicon: DataFrame, id_col: str = "id") -> DataFrame:
-    """Sum of lexicon weights over token occurrences, and the label its sign gives.
-
-    ``occurrences`` must hold a row for every document (empty documents with
-    a null token), so every document gets a score; no join back is needed.
+    sums = [F.sum(F.get("vector", F.lit(i))).alias(f"_s{i}") for i in range(size)]
+    per_doc = occurrences_with_vectors.groupBy(id_col).agg(F.count("vector").alias("found"), *sums)
+    mean = F.array(*[F.col(f"_s{i}") / F.col("found") for i in range(size)])
+    return per_doc.select(id_col, F.when(F.col("found") > 0, mean).alias("embedding"), "found")
+
+
+def lexicon_scores(occurrences: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("id",),
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Sum of lexicon weights over the token occurrences of each group, and the label its sign gives.
+
+    ``occurrences`` must hold a row for every group (empty ones with a null
+    token), so every group gets a score; no join back is needed.  A column in
+    ``keep`` has a value on one row of each group and null on the others.
     Weights are summed as decimals, so that opposite ones cancel to exactly 0.
     """
-    lex = bounded_broadcast(lexicon.select("word", F.col("weight").cast("decimal(20,10)").alias("weight")))
-    scored = occurrences.join(lex, F.lower(occurrences["token"]) == lex["word"], "left")
-    sums = scored.groupBy(id_col).agg(F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)).alias("score"))
+    lex = lexicon.select(F.col("word").alias("_word"), F.col("weight").cast("decimal(20,10)").alias("_weight"))
+    scored = occurrences.join(lex, F.lower(occurrences["token"]) == F.col("_word"), "left")
+    total = F.coalesce(F.sum("_weight").cast("double"), F.lit(0.0)).alias("score")
+    sums = scored.groupBy(*keys).agg(*[F.max(c).alias(c) for c in keep], total)
     label = F.when(F.col("score") > 0, "positive").when(F.col("score") < 0, "negative").otherwise("neutral")
     return sums.withColumn("sentiment", label)
 

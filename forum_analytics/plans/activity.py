@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forum_analytics.functions.time import utc_day
+from forum_analytics.operators.classify import title_terms
 from forum_analytics.operators.corpus import in_top_groups, top_groups
 from forum_analytics.operators.ranking import ranked_top, top_n_per_group
-from forum_analytics.operators.reports import pivot_series
+from forum_analytics.operators.reports import align_series, count_by, pivot_series
 from forum_analytics.plans import inputs
 from forum_analytics.session import run_folder
 from forum_analytics.sources import read_csv, write_csv
@@ -87,3 +88,50 @@ def influential_author_top_posts(spark: SparkSession, base_dir: str, posts: int
     return ranked.select(
         "author", F.col("post_rank").cast("int").alias("post_rank"), "id", "subreddit", "title", "num_comments"
     )
+
+
+def daily_posts_and_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New submissions and new comments of every topical community per UTC day.
+
+    The two series cover different days and are aligned by a full outer join:
+    a kind that is absent on a day is null, not 0.
+    """
+    keys = [utc_day("created_utc").alias("day"), "subreddit"]
+    submissions = count_by(inputs.topical_submissions(spark, base_dir), keys, "submissions")
+    comments = count_by(inputs.topical_comments(spark, base_dir), keys, "comments")
+    total = F.coalesce("submissions", F.lit(0)) + F.coalesce("comments", F.lit(0))
+    return align_series([submissions, comments], ["day", "subreddit"]).select(
+        "day", "subreddit", "submissions", "comments", total.alias("total"))
+
+
+def peak_day_words(posts: DataFrame, peaks: int = 3, words: int = 10) -> DataFrame:
+    """The ``peaks`` days with most replies and, for each, the ``words`` title words that set it apart.
+
+    ``posts`` (created_utc, num_comments, title) is read twice, so give a
+    written table.  A word's excess is the number of the day's titles that
+    hold it beyond its share of all titles; words are ranked by the exact
+    whole-number form of it.
+    """
+    dated = posts.withColumn("day", utc_day("created_utc"))
+    daily = dated.groupBy("day").agg(F.coalesce(F.sum("num_comments"), F.lit(0)).alias("replies"),
+                                     F.count(F.lit(1)).alias("_day_titles"))
+    top = ranked_top(daily, [F.col("replies").desc(), F.col("day").asc()], peaks, rank_col="peak")
+    all_titles = daily.agg(F.sum("_day_titles")).first()[0]
+    # At most ``peaks`` rows are sent to every executor.
+    held = dated.join(F.broadcast(top.select("day", "peak")), "day", "left").select(
+        "peak", F.explode(F.array_distinct(title_terms("title"))).alias("word"))
+    counts = held.groupBy("word").agg(F.count(F.lit(1)).alias("_all"), *[
+        F.count_if(F.col("peak") == p).alias(f"_p{p}") for p in range(1, peaks + 1)])
+    per_peak = counts.select("word", "_all", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("peak"), F.col(f"_p{p}").alias("titles")) for p in range(1, peaks + 1)]))).filter("titles > 0")
+    scored = per_peak.join(F.broadcast(top), "peak").withColumn(
+        "_order", F.col("titles") * F.lit(all_titles) - F.col("_all") * F.col("_day_titles"))
+    best = top_n_per_group(scored, ["peak"], [F.col("_order").desc(), F.col("word").asc()], words)
+    excess = F.col("titles") - F.col("_all") * F.col("_day_titles") / F.lit(all_titles)
+    return best.select(F.col("peak").cast("int"), "day", "replies", F.col("rank").cast("int"), "word", "titles", excess.alias("excess"))
+
+
+def explain_activity_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three busiest days of the three largest topical communities and the title words behind each."""
+    subs = inputs.topical_submission_stage(spark, base_dir, ["subreddit", "created_utc", "num_comments", "title"])
+    return peak_day_words(in_top_groups(subs, top_groups(subs, "subreddit", 3), "subreddit").drop("rank"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
@@ -193,6 +194,23 @@ def title_model_save_and_rescore(spark: SparkSession, base_dir: str, model_dir:
     return before.join(after, "id").select("id", "label", "predicted_before", "predicted_after")
 
 
+def title_logistic_save_and_rescore(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the whole logistic title model, save it, load it from storage and score the test titles with both."""
+    d = prepare_titles(spark, base_dir)
+    train = d.rows.filter(F.col("split") == "train").join(
+        F.broadcast(d.index.select("label", F.col("label_index").cast("double"))), "label")
+    model = classify.title_model(train, classify.collect_vocabulary(d.vocab, VOCAB_SIZE), classify.collect_classes(d.index),
+                                 max_iter=20, reg=0.3, elastic_net=0.0)
+    path = run_folder(spark, "title_logistic")
+    # Saving again replaces the earlier copy, as a scheduled refit does.
+    for _ in range(2):
+        model.write().overwrite().save(path)
+    test = d.rows.filter(F.col("split") == "test").select("id", "label", "title")
+    before = model.transform(test).select("id", "label", "title", F.col("predicted").alias("predicted_before"))
+    after = PipelineModel.load(path).transform(before)
+    return after.select("id", "label", "predicted_before", F.col("predicted").alias("predicted_after"))
+
+
 def title_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts of the naive Bayes title classifier over all class pairs."""
     d = prepare_titles(spark, base_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from forum_analytics.functions.time import utc_day
 from forum_analytics.operators import timeseries as ts
 from forum_analytics.operators.corpus import in_top_groups, top_groups
+from forum_analytics.operators.reports import label_ratio
 from forum_analytics.operators.series import calendar, day_position, difference, interpolate_linear, restore_levels
 from forum_analytics.plans import inputs
 from forum_analytics.session import run_folder
@@ -177,17 +178,22 @@ def fit_var_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
         "equation", "term", "lag", "coef", "stderr", "t", "p_value")
 
 
-def _forecast(panel: DataFrame) -> DataFrame:
-    train = _training(panel)
-    series = _model_series(train)
+def _forecast_levels(train: DataFrame, series: list[str], independent: bool = False) -> DataFrame:
+    """``(panel, pos, series, level)`` of the held-out days; ``independent`` as for ``fit_var``."""
     diffs = _train_diffs(train, series)
-    coefs = ts.fit_var(diffs, KEYS, "pos", series, VAR_ORDER)
+    coefs = ts.fit_var(diffs, KEYS, "pos", series, VAR_ORDER, independent)
     last = _train_positions() - 1
     tail = diffs.filter(F.col("pos") > last - VAR_ORDER)
     fc = ts.forecast_var(coefs, tail, KEYS, "pos", series, VAR_ORDER, HOLDOUT_DAYS)
     level0 = train.filter(F.col("pos") == last).select("panel", F.inline(F.array(*[
         F.struct(F.lit(s).alias("series"), F.col(s).alias("level0")) for s in series])))
-    levels = restore_levels(fc, level0, KEYS, "pos", value_col="forecast")
+    return restore_levels(fc, level0, KEYS, "pos", value_col="forecast")
+
+
+def _forecast(panel: DataFrame) -> DataFrame:
+    train = _training(panel)
+    series = _model_series(train)
+    levels = _forecast_levels(train, series)
     actual = panel.select("panel", "pos", "day", F.inline(F.array(*[
         F.struct(F.lit(s).alias("series"), F.col(s).alias("actual")) for s in series])))
     return levels.join(actual, ["panel", "pos", "series"]).select(
@@ -199,6 +205,33 @@ def forecast_price_from_activity(spark: SparkSession, base_dir: str) -> DataFram
     return _forecast(_panel(spark, base_dir))
 
 
+def daily_mood(labelled: DataFrame) -> DataFrame:
+    """``(day, mood)``: the share of positive among positive and negative comments; days with neither are absent."""
+    return label_ratio(labelled, [utc_day("created_utc").alias("day")], both=False).select("day", F.col("ratio").alias("mood"))
+
+
+def forecast_price_from_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share price forecast with and without the mood of the comments as a further series.
+
+    The last days are held out first: days without a mood are filled from the
+    training days alone.  The forecast with mood is null when no training day
+    has one or when the model's regressors depend on each other.
+    """
+    panel = _panel(spark, base_dir)
+    train = inputs.staged(_training(panel))
+    series = _model_series(train)
+    moods = train.join(daily_mood(inputs.labelled_comments(spark, base_dir)), "day", "left")
+    filled = inputs.staged(interpolate_linear(moods, KEYS, "pos", ["mood"], edges="both"))
+
+    def close(levels: DataFrame, name: str) -> DataFrame:
+        return levels.filter(F.col("series") == TARGET).select("pos", F.col("level").alias(name))
+
+    held_out = panel.filter(F.col("pos") >= _train_positions()).select("pos", "day", F.col(TARGET).alias("actual"))
+    out = held_out.join(close(_forecast_levels(train, series), "forecast_activity"), "pos", "left").join(
+        close(_forecast_levels(filled, [*series, "mood"], independent=True), "forecast_sentiment"), "pos", "left")
+    return out.select("day", "actual", "forecast_activity", "forecast_sentiment")
+
+
 def error_metrics(rows: DataFrame, key: str = "series") -> DataFrame:
     """MAPE, ME, MAE, MPE, RMSE and Pearson correlation of forecast against actual, per ``key``.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forum_analytics.operators import corpus
 from forum_analytics.session import checkpointed
 from forum_analytics.sources import read_table
+from forum_analytics.sources.stages import stage_table
 
 
 def submissions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,9 +41,14 @@ def topical_submission_stage(spark: SparkSession, base_dir: str, columns: list[s
     return staged(topical_submissions(spark, base_dir).select(*columns))
 
 
+def topical_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The names of the topical communities, written once as a small table."""
+    return stage_table(corpus.topical_communities(topical_submissions(spark, base_dir)), "topical_communities")
+
+
 def topical_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current comment versions in topical communities."""
-    return corpus.topical_comments(comments(spark, base_dir), topical_submissions(spark, base_dir))
+    return corpus.topical_comments(comments(spark, base_dir), topical_communities(spark, base_dir))
 
 
 def clean_comments(spark: SparkSession, base_dir: str) -> DataFrame:

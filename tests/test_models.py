@@ -67,3 +67,9 @@ def test_mention_models_reach_the_majority_share(spark, sf_small):
         assert acc >= majority - 0.02, kind
     again = sorted(tuple(r) for r in cl._mention_model(d, "forest").collect())
     assert again == sorted(tuple(r) for r in cl._mention_model(d, "forest").collect())
+
+
+def test_saved_logistic_model_scores_titles_alone(spark, sf_small):
+    rows = cl.title_logistic_save_and_rescore(spark, sf_small).collect()
+    direct = {r["id"]: r["predicted"] for r in cl.title_classifier_logistic(spark, sf_small).collect()}
+    assert {r["id"]: r["predicted_before"] for r in rows} == direct == {r["id"]: r["predicted_after"] for r in rows}

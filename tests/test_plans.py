@@ -37,3 +37,16 @@ def test_comment_scan_is_pruned(spark, sf_small):
 def test_current_versions_limit_before_the_shuffle(spark, sf_small):
     plan = _plan(corpus_jobs.topical_community_list(spark, sf_small))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_comments_are_filtered_by_community_where_they_are(spark, sf_small):
+    plan = _plan(text_jobs.lexicon_sentiment(spark, sf_small))
+    assert "hashpartitioning(subreddit" not in plan
+
+
+@pytest.mark.parametrize("job", [text_jobs.lexicon_sentiment, text_jobs.document_embeddings], ids=lambda j: j.__name__)
+def test_tokens_are_exploded_and_grouped_once(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    assert plan.count("Generate ") == 1
+    # Documents stay where the deduplication put them: comments are shuffled once.
+    assert plan.count("hashpartitioning(id") == 1

@@ -141,3 +141,37 @@ def test_word_weights_match_python(spark, sf_small):
     assert got.keys() == expected.keys()
     for k, (n, w) in expected.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(w)
+
+
+def test_sentences_and_their_scores(spark, sf_small):
+    # Made-up comments.
+    texts = [("a", "v1.2 is great!! Why ... no"), ("b", " ? great.  awful. great."), ("c", ""), ("d", "great awful!great")]
+    lexicon = spark.createDataFrame([("great", 1.5), ("awful", -2.0)], "word string, weight double")
+    lemmas = spark.createDataFrame([("greatest", "great")], "form string, lemma string")
+    records = text_jobs.sentence_records(spark.createDataFrame(texts, "id string, body_clean string"), lemmas, lexicon)
+    found = {r["id"]: [tuple(s) for s in r["sentences"]] for r in records.collect()}
+    assert found == {
+        "a": [(1, "v1.2 is great!!", 1.5, "positive"), (2, "Why ...", 0.0, "neutral"), (3, "no", 0.0, "neutral")],
+        "b": [(1, "?", 0.0, "neutral"), (2, "great.", 1.5, "positive"), (3, "awful.", -2.0, "negative"), (4, "great.", 1.5, "positive")],
+        "d": [(1, "great awful!great", 1.5, "positive")],
+    }
+    per_comment = text_jobs.sentence_sentiment(spark, sf_small).groupBy("id").agg(F.sum("score").alias("total"))
+    whole = text_jobs.lexicon_sentiment(spark, sf_small).join(per_comment, "id", "left")
+    assert whole.filter("abs(score - coalesce(total, 0)) > 1e-9").count() == 0
+
+
+def test_label_audit_matches_python(spark, sf_small):
+    lexicon = {r.id: r.sentiment for r in text_jobs.lexicon_sentiment(spark, sf_small).collect()}
+    labelled = inputs.labelled_comments(spark, sf_small).select("id", "subreddit", "sentiment").collect()
+    confidence = {r.comment_id: r.confidence for r in read_table(spark, sf_small, "comment_labels").collect()}
+    pairs, given = {}, Counter()
+    for r in labelled:
+        pairs.setdefault((r.subreddit, r.sentiment, lexicon[r.id]), []).append(confidence[r.id])
+        given[r.subreddit, r.sentiment] += 1
+    found = text_jobs.sentiment_label_audit(spark, sf_small).collect()
+    assert len(found) == 9 * len({r.subreddit for r in labelled}) and sum(r.comments for r in found) == len(labelled)
+    for r in found:
+        here, of = pairs.get((r.subreddit, r.annotated, r.lexicon), []), given[r.subreddit, r.annotated]
+        assert r.comments == len(here)
+        assert r.share == (pytest.approx(len(here) / of) if of else None)
+        assert r.mean_confidence == (pytest.approx(sum(here) / len(here)) if here else None)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forum_analytics.operators import stats
 from forum_analytics.operators import timeseries as ts
 from forum_analytics.operators.series import difference, interpolate_linear, restore_levels
-from forum_analytics.plans import forecasting
+from forum_analytics.plans import forecasting, inputs
 
 
 @pytest.fixture(scope="module")
@@ -221,3 +221,22 @@ def test_results_do_not_depend_on_partitioning(spark, panel):
                   .collect())
     assert [r[:3] for r in one] == [r[:3] for r in many]
     assert all(abs(a[3] - b[3]) < 1e-9 for a, b in zip(one, many))
+
+
+def test_mood_is_filled_from_training_days_only(spark, sf_small, monkeypatch):
+    whole = {r["day"]: r for r in forecasting.forecast_price_from_sentiment(spark, sf_small).collect()}
+    assert len(whole) == forecasting.HOLDOUT_DAYS
+    plain = {r["day"]: r["forecast"] for r in forecasting.forecast_price_from_activity(spark, sf_small).collect() if r["series"] == "close"}
+    assert {d: r["forecast_activity"] for d, r in whole.items()} == pytest.approx(plain)
+    assert any(abs(r["forecast_sentiment"] - r["forecast_activity"]) > 1e-6 for r in whole.values())
+
+    labelled = inputs.labelled_comments
+    last_training_second = 1661126399  # 2022-08-21 23:59:59 UTC
+    monkeypatch.setattr(inputs, "labelled_comments", lambda *a: labelled(*a).filter(F.col("created_utc") <= last_training_second))
+    earlier = {r["day"]: r["forecast_sentiment"] for r in forecasting.forecast_price_from_sentiment(spark, sf_small).collect()}
+    assert earlier == pytest.approx({d: r["forecast_sentiment"] for d, r in whole.items()})
+
+    # A mood that never changes adds a regressor of zeros; no mood at all leaves no complete row.
+    for rows in ("sentiment = 'positive'", "false"):
+        monkeypatch.setattr(inputs, "labelled_comments", lambda *a, rows=rows: labelled(*a).filter(rows))
+        assert {r["forecast_sentiment"] for r in forecasting.forecast_price_from_sentiment(spark, sf_small).collect()} == {None}
