@@ -14,13 +14,22 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, RegexTokenizer, StopWordsRemover, VectorAssembler
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    IndexToString,
+    OneHotEncoder,
+    RegexTokenizer,
+    StopWordsRemover,
+    VectorAssembler,
+)
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.functions.text import ASCII_NON_WORD, word_tokens
-from forum_analytics.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
 from forum_analytics.operators.terms import document_term_counts
+from forum_analytics.sources.stages import stage_table
 
 # Words left out of title terms: link fragments and the commonest article.
 TITLE_STOP_WORDS = ("http", "https", "amp", "rt", "t", "c", "the")
@@ -118,7 +127,7 @@ class NaiveBayesModel:
             F.log(F.coalesce("n_c", F.lit(0)) + F.lit(smoothing * v)).alias("log_denominator"),
         )
         weights = n_ct.select("term", "label", F.log(F.col("n_ct") + F.lit(smoothing)).alias("log_count"))
-        return NaiveBayesModel(classes, weights, vocab.select("term"), smoothing, stop_words, v)
+        return NaiveBayesModel(classes, stage_table(weights, "naive_bayes_weights"), vocab.select("term"), smoothing, stop_words, v)
 
     def predict(self, doc_terms: DataFrame, docs: DataFrame, id_col: str = "id") -> DataFrame:
         """``docs`` with a ``predicted`` label; ties go to the smaller label index."""
@@ -129,12 +138,8 @@ class NaiveBayesModel:
         in_vocab = doc_terms.join(F.broadcast(self.vocab), "term")
         sizes = in_vocab.groupBy(id_col).agg(F.sum("term_count").alias("_x"))
         # Terms a class has seen add (log_count - ln(smoothing)) on top of the floor.
-        # At most one weight per vocabulary term and class: a bound known without a job.
-        if self.vocab_size is not None and self.vocab_size * len(classes) <= BROADCAST_MAX_ROWS:
-            weights = F.broadcast(self.weights)
-        else:
-            weights = bounded_broadcast(self.weights)
-        seen = in_vocab.join(weights, "term").groupBy(id_col).agg(
+        # The weights are a written table, so Spark chooses the join by their size.
+        seen = in_vocab.join(self.weights, "term").groupBy(id_col).agg(
             *[F.sum(F.when(F.col("label") == c["label"], F.col("term_count") * (F.col("log_count") - log_floor)))
               .alias(f"_s{c['label_index']}") for c in classes]
         )
@@ -225,11 +230,28 @@ def predicted_labels(predictions: DataFrame, index: DataFrame, out_col: str = "p
     return predictions.join(idx, "prediction", "left")
 
 
-def indicator_columns(df: DataFrame, index_col: str, size: int, prefix: str) -> tuple[DataFrame, list[str]]:
-    """0/1 columns for indices ``0..size-2`` (the last category is dropped; unknown or null is all 0)."""
-    names = [f"{prefix}{i}" for i in range(max(size - 1, 0))]
-    out = df.withColumns({n: F.coalesce((F.col(index_col) == i).cast("double"), F.lit(0.0)) for i, n in enumerate(names)})
-    return out, names
+def one_hot(df: DataFrame, index_col: str, size: int, out_col: str) -> DataFrame:
+    """A sparse vector with a 1 at each index in ``0..size-2``; the last category, unknown ones and null are all 0.
+
+    The plan holds one column whatever the number of categories.
+    """
+    width = max(size, 2)
+    known = F.when(F.col(index_col) < size - 1, F.col(index_col)).otherwise(width - 1).cast("double")
+    categories = df.sparkSession.range(width).select(F.col("id").cast("double").alias("_index"))
+    encoder = OneHotEncoder(inputCol="_index", outputCol=out_col, dropLast=True).fit(categories)
+    return encoder.transform(df.withColumn("_index", known)).drop("_index")
+
+
+def cross_validate(train: DataFrame, points: Sequence[tuple[float, float, int]], fold_col: str, folds: int,
+                   seed: int = 100) -> list[float]:
+    """Mean support-weighted F1 of the logistic regression at each (penalty, mixing, iterations) over keyed folds."""
+    lr = LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial")
+    maps = [{lr.regParam: r, lr.elasticNetParam: e, lr.maxIter: i} for r, e, i in points]
+    evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
+                                                  metricName="weightedFMeasure")
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=maps, evaluator=evaluator, foldCol=fold_col,
+                        numFolds=folds, parallelism=8, seed=seed)
+    return list(cv.fit(train).avgMetrics)
 
 
 def assemble(df: DataFrame, inputs: Sequence[str], out_col: str = "features") -> DataFrame:

@@ -6,8 +6,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from forum_analytics.operators.evaluation import (
     confusion_matrix,
     model_summary,
 )
-from forum_analytics.operators.joins import bounded_broadcast
 from forum_analytics.operators.keywords import load_dictionary, tag_topics
 from forum_analytics.operators.terms import vocabulary
 from forum_analytics.plans import inputs
@@ -157,18 +154,11 @@ def title_classifier_cross_validation(spark: SparkSession, base_dir: str, folds:
     d = prepare_titles(spark, base_dir)
     train, _ = _title_vectors(d)
     train = train.withColumn("fold", classify.md5_bucket("id", folds)).persist()
-    lr = classify.LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial")
     points = [(r, e, i) for r in CV_REG for e in CV_ELASTIC_NET for i in CV_MAX_ITER]
-    maps = [{lr.regParam: r, lr.elasticNetParam: e, lr.maxIter: i} for r, e, i in points]
-    evaluator = MulticlassClassificationEvaluator(labelCol="label_index", predictionCol="prediction",
-                                                  metricName="weightedFMeasure")
-    cv = CrossValidator(estimator=lr, estimatorParamMaps=maps, evaluator=evaluator, foldCol="fold",
-                        numFolds=folds, parallelism=8, seed=SEED)
     try:
-        cv_model = cv.fit(train)
+        metrics = classify.cross_validate(train, points, "fold", folds, SEED)
     finally:
         train.unpersist()
-    metrics = list(cv_model.avgMetrics)
     best = max(range(len(points)), key=lambda k: (metrics[k], -k))
     log.info("chosen point: reg_param=%s elastic_net=%s max_iter=%s (refitted on all training rows)", *points[best])
     rows = [(float(r), float(e), int(i), float(m), k == best) for k, ((r, e, i), m) in enumerate(zip(points, metrics))]
@@ -256,9 +246,10 @@ def _featured_topics(spark: SparkSession, base_dir: str) -> tuple[dict[str, list
 
 
 def _mention_rows(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+    """``(id, subreddit, score, sentiment, flags)`` of the labelled comments, written once for all later steps."""
     topics, order = _featured_topics(spark, base_dir)
     lab = inputs.labelled_comments(spark, base_dir).select("id", "subreddit", "score", "body", "sentiment")
-    return tag_topics(lab, "body", {t: topics[t] for t in order}, prefix="f_").drop("body"), order
+    return inputs.staged(tag_topics(lab, "body", {t: topics[t] for t in order}, prefix="f_").drop("body")), order
 
 
 def _index_by_count(df: DataFrame, col: str, out: str) -> DataFrame:
@@ -269,7 +260,7 @@ def _index_by_count(df: DataFrame, col: str, out: str) -> DataFrame:
 def mention_feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tabular features for predicting sentiment: community index, score and six mention flags."""
     rows, order = _mention_rows(spark, base_dir)
-    comm = bounded_broadcast(_index_by_count(rows, "subreddit", "community_index"))
+    comm = _index_by_count(rows, "subreddit", "community_index")
     lab = F.broadcast(_index_by_count(rows, "sentiment", "label_index"))
     out = rows.join(comm, "subreddit").join(lab, "sentiment")
     return out.select("id", F.col("community_index").cast("int"), "score",
@@ -291,16 +282,13 @@ def prepare_mentions(spark: SparkSession, base_dir: str) -> MentionData:
     rows, order = _mention_rows(spark, base_dir)
     rows = classify.keyed_split(rows.filter(F.col("score").isNotNull()), "id", MENTION_TEST_PERCENT)
     train_rows = rows.filter(F.col("split") == "train")
-    comm_index = _index_by_count(train_rows, "subreddit", "community_index")
-    n_comm = comm_index.count()
+    comm_index = inputs.staged(_index_by_count(train_rows, "subreddit", "community_index"))
     index = classify.label_index(train_rows.select(F.col("sentiment").alias("label")))
-    rows = rows.join(bounded_broadcast(comm_index), "subreddit", "left")
-    rows, indicators = classify.indicator_columns(rows, "community_index", n_comm, "c_")
-    rows = rows.select("id", "split", F.col("sentiment").alias("label"), *indicators,
+    rows = classify.one_hot(rows.join(comm_index, "subreddit", "left"), "community_index", comm_index.count(), "community")
+    rows = rows.select("id", "split", F.col("sentiment").alias("label"), "community",
                        F.col("score").cast("double").alias("score_d"),
                        *[F.col("f_" + t).cast("double") for t in order])
-    feature_cols = indicators + ["score_d"] + ["f_" + t for t in order]
-    feats = classify.assemble(rows, feature_cols)
+    feats = classify.assemble(rows, ["community", "score_d", *["f_" + t for t in order]])
     idx = F.broadcast(index.select("label", F.col("label_index").cast("double")))
     train = feats.filter(F.col("split") == "train").join(idx, "label")
     test = feats.filter(F.col("split") == "test")

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forum_analytics.operators import corpus
-from forum_analytics.session import checkpointed
 from forum_analytics.sources import read_table
 from forum_analytics.sources.stages import stage_table
 
@@ -28,12 +28,11 @@ def topical_submissions(spark: SparkSession, base_dir: str) -> DataFrame:
 def staged(df: DataFrame) -> DataFrame:
     """Materialise a stage that a job reads more than once, cutting its lineage.
 
-    The rows are written once to the session's reliable checkpoint folder, so
-    a job that ranks communities and then filters by the ranking shuffles the
-    archive once; a lost executor re-reads the written files instead of
-    recomputing the deduplication.
+    The rows are written once to the shared checkpoint folder, so a job that
+    ranks communities and then filters by the ranking shuffles the archive
+    once, and each later step reads only the columns it uses.
     """
-    return checkpointed(df)
+    return stage_table(df, "stage")
 
 
 def topical_submission_stage(spark: SparkSession, base_dir: str, columns: list[str]) -> DataFrame:
@@ -62,6 +61,19 @@ def labelled_comments(spark: SparkSession, base_dir: str) -> DataFrame:
     return corpus.labelled_comments(clean_comments(spark, base_dir), labels)
 
 
+def labelled_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``(id, subreddit, score, sentiment)`` of the labelled comments; bodies are only checked, never moved."""
+    narrow = comments(spark, base_dir).select("id", "retrieved_on", "subreddit", "score", F.col("body").isNotNull().alias("_has_body"))
+    clean = corpus.topical_comments(narrow, topical_communities(spark, base_dir)).filter("_has_body")
+    labels = read_table(spark, base_dir, "comment_labels")
+    return corpus.labelled_comments(clean, labels).select("id", "subreddit", "score", "sentiment")
+
+
+def comments_with_ids(spark: SparkSession, base_dir: str, ids: DataFrame) -> DataFrame:
+    """Current versions of the comments listed in ``ids`` (id), few enough to be sent to every executor."""
+    return corpus.current_versions(comments(spark, base_dir).join(F.broadcast(ids), "id", "left_semi"))
+
+
 def keywords(spark: SparkSession, base_dir: str) -> DataFrame:
     """The topic dictionaries."""
     return read_table(spark, base_dir, "topic_keywords")

@@ -117,17 +117,25 @@ def top_scored_by_label(lab: DataFrame, n: int = 10_000) -> DataFrame:
     return top_n_per_group(lab, ["sentiment"], order, n, rank_col="rank", salt_key="id")
 
 
+def top_scored_bodies(spark: SparkSession, base_dir: str, n: int) -> DataFrame:
+    """``(sentiment, rank, id, score, body)`` of each label's best-scored comments.
+
+    Only ids and scores are ranked; the bodies of the at most ``3 * n``
+    comments left are then fetched from the archive.
+    """
+    top = inputs.staged(top_scored_by_label(inputs.labelled_scores(spark, base_dir), n))
+    return inputs.comments_with_ids(spark, base_dir, top.select("id")).select("id", "body").join(top, "id")
+
+
 def top_scored_comments_by_sentiment(spark: SparkSession, base_dir: str, n: int = 10_000) -> DataFrame:
     """The best-scored labelled comments of each sentiment label."""
-    lab = inputs.labelled_comments(spark, base_dir).select("sentiment", "id", "score", "body")
-    top = top_scored_by_label(lab, n)
+    top = top_scored_bodies(spark, base_dir, n)
     return top.select("sentiment", F.col("rank").cast("int"), "id", "score", "body")
 
 
 def sentiment_word_weights(spark: SparkSession, base_dir: str, n: int = 10_000, k: int = 200) -> DataFrame:
     """Word-cloud weights: frequent non-stop words in each label's best-scored comments."""
-    lab = inputs.labelled_comments(spark, base_dir).select("sentiment", "id", "score", "body")
-    top = top_scored_by_label(lab, n)
+    top = top_scored_bodies(spark, base_dir, n)
     words = top.select("sentiment", F.explode(remove_stop_words(word_tokens("body"))).alias("word"))
     counts = words.groupBy("sentiment", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     kept = top_n_per_group(counts, ["sentiment"], [F.col("occurrences").desc(), F.col("word").asc()], k, rank_col="_r")

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forum_analytics.sources.stages import files_read
+
 # CSV settings that keep free text exact: RFC 4180 quote doubling, no
 # whitespace trimming, and null kept apart from the empty string.  A null is
 # written as an unquoted empty field and the empty string as "".  On read the
 # unquoted empty field is mapped to a NUL marker that Spark turns back into
-# null, so only a value consisting of a single NUL character cannot round-trip.
+# null; a value of nothing but NUL characters is stored with one more of them.
 _CSV_WRITE = {
     "quote": '"',
     "escape": '"',
@@ -49,7 +53,7 @@ def _normalise(path: str) -> str:
 def _reads_from(df: DataFrame, target: str) -> bool:
     """True when ``target`` holds, or lies inside, a file the plan of ``df`` reads."""
     target = _normalise(target)
-    for f in df.inputFiles():
+    for f in files_read(df):
         src = _normalise(f)
         if src == target or src.startswith(target + "/") or target.startswith(src + "/"):
             return True
@@ -57,10 +61,11 @@ def _reads_from(df: DataFrame, target: str) -> bool:
 
 
 def write_stage(df: DataFrame, path: str, mode: str = "error", partition_by: tuple[str, ...] = ()) -> None:
-    """Write a Parquet stage table, refusing a target the plan itself reads.
+    """Write a Parquet stage table, refusing a target the job itself reads.
 
     Overwriting a path while reading it deletes the source before the job has
-    read it; the check runs on the plan's input files before any data moves.
+    read it; the check runs before any data moves, on the plan's input files
+    and on those behind the stage tables of the job.
     """
     if _reads_from(df, path):
         raise ValueError(f"refusing to write {path}: the job reads from it")
@@ -70,10 +75,16 @@ def write_stage(df: DataFrame, path: str, mode: str = "error", partition_by: tup
     writer.parquet(path)
 
 
+def _map_strings(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({n: F.when(F.col(f"`{n}`").rlike(pattern), change(F.col(f"`{n}`"))).otherwise(F.col(f"`{n}`")) for n in names})
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "error") -> None:
     """Write CSV that round-trips any text exactly (see ``read_csv``)."""
     if _reads_from(df, path):
         raise ValueError(f"refusing to write {path}: the job reads from it")
+    df = _map_strings(df, r"\A\x00+\z", lambda c: F.concat(c, F.lit("\0")))
     df.write.mode(mode).options(**_CSV_WRITE).option("header", str(header).lower()).csv(path)
 
 
@@ -88,4 +99,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
         reader = reader.schema(schema)
     elif header:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    return _map_strings(reader.csv(path), r"\A\x00{2,}\z", lambda c: F.substring(c, 2, 2**31 - 1))

@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame
 
 from forum_analytics.session import run_folder
 
-# Where this process has written its stage tables.
+# Where this process has written its stage tables, and the files that each was made from.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_from: dict[str, set[str]] = {}
+
+
+def files_read(df: DataFrame) -> set[str]:
+    """The files that ``df`` reads, with those behind the stage tables that it reads."""
+    files = set(df.inputFiles())
+    for folder in {f.rsplit("/", 1)[0].rsplit("/", 1)[-1] for f in files} & _made_from.keys():
+        files |= _made_from[folder]
+    return files
 
 
 def stage_table(df: DataFrame, job: str) -> DataFrame:
@@ -20,6 +29,7 @@ def stage_table(df: DataFrame, job: str) -> DataFrame:
     and one to a large one as a shuffle, without a count beforehand.
     """
     path = run_folder(df.sparkSession, job)
+    _made_from[path.rsplit("/", 1)[-1]] = files_read(df)
     df.write.parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from forum_analytics.operators import classify
 from forum_analytics.plans import classification as cl
 
 
@@ -73,3 +75,23 @@ def test_saved_logistic_model_scores_titles_alone(spark, sf_small):
     rows = cl.title_logistic_save_and_rescore(spark, sf_small).collect()
     direct = {r["id"]: r["predicted"] for r in cl.title_classifier_logistic(spark, sf_small).collect()}
     assert {r["id"]: r["predicted_before"] for r in rows} == direct == {r["id"]: r["predicted_after"] for r in rows}
+
+
+def test_cross_validation_matches_direct_fits(titles):
+    folds, points = 3, [(0.1, 0.0, 5), (0.5, 0.2, 8)]
+    train = cl._title_vectors(titles)[0].withColumn("fold", classify.md5_bucket("id", folds)).cache()
+    found = classify.cross_validate(train, points, "fold", folds)
+    for (reg, mixing, steps), mean in zip(points, found):
+        scores = []
+        for fold in range(folds):
+            model = classify.fit_logistic(train.filter(F.col("fold") != fold), steps, reg, mixing)
+            rows = model.transform(train.filter(F.col("fold") == fold)).select("label_index", "prediction").collect()
+            pairs = [(r[0], r[1]) for r in rows]
+            right, given, said = Counter(a for a, b in pairs if a == b), Counter(a for a, _ in pairs), Counter(b for _, b in pairs)
+            scores.append(sum(n * 2 * right[c] / (n + said[c]) for c, n in given.items()) / len(pairs))
+        assert mean == pytest.approx(sum(scores) / folds, abs=1e-6)
+
+
+def test_mention_models_read_the_archive_once(spark, sf_small):
+    d = cl.prepare_mentions(spark, sf_small)
+    assert not [f for df in (d.train, d.test, d.index) for f in df.inputFiles() if "post_comments" in f]

@@ -199,13 +199,12 @@ def test_regex_topics_and_custom_token_pattern(spark):
     assert one.select(word_tokens("t", r"[^\p{L}\p{Nd}_]")).first()[0] == ["café", "au", "lait"]
 
 
-def test_indicator_columns_drop_the_last_category(spark):
-    from forum_analytics.operators.classify import indicator_columns
+def test_one_hot_drops_the_last_category(spark):
+    from forum_analytics.operators.classify import one_hot
 
-    df = spark.createDataFrame([(0,), (1,), (2,), (None,)], "i int")
-    out, names = indicator_columns(df, "i", 3, "c_")
-    assert names == ["c_0", "c_1"]
-    assert [tuple(r) for r in out.select(*names).collect()] == [(1.0, 0.0), (0.0, 1.0), (0.0, 0.0), (0.0, 0.0)]
+    df = spark.createDataFrame([(0,), (1,), (2,), (None,), (7,)], "i int")
+    assert [r["v"].toArray().tolist() for r in one_hot(df, "i", 3, "v").collect()] == [[1, 0], [0, 1], [0, 0], [0, 0], [0, 0]]
+    assert {r["v"].toArray().sum() for size in (0, 1) for r in one_hot(df, "i", size, "v").collect()} == {0}
 
 
 def test_current_versions_and_top_n_ignore_partitioning(spark, sf_small):
