@@ -135,3 +135,35 @@ def explain_activity_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three busiest days of the three largest topical communities and the title words behind each."""
     subs = inputs.topical_submission_stage(spark, base_dir, ["subreddit", "created_utc", "num_comments", "title"])
     return peak_day_words(in_top_groups(subs, top_groups(subs, "subreddit", 3), "subreddit").drop("rank"))
+
+
+# Accounts that are not people.
+NOT_MEMBERS = ("[deleted]", "AutoModerator")
+
+
+def cohort_activity(posts: DataFrame) -> DataFrame:
+    """How many authors of each monthly cohort are active in each later month, from ``posts`` (subreddit, author, created_utc).
+
+    An author's months in a community are few, so they are gathered in one
+    shuffle; the first of them is the cohort.  Months without any active
+    member of a cohort count 0, up to the last month that has an author at all.
+    """
+    day = utc_day("created_utc")
+    posts = posts.filter(~F.col("author").isin(list(NOT_MEMBERS))).select("subreddit", "author", (F.year(day) * 12 + F.month(day) - 1).alias("month"))
+    members = posts.groupBy("subreddit", "author").agg(F.collect_set("month").alias("months")).withColumn("cohort", F.array_min("months"))
+    active = inputs.staged(members.select("subreddit", "cohort", F.explode("months").alias("month")).groupBy("subreddit", "cohort", "month").agg(
+        F.count(F.lit(1)).alias("active")))
+    last = active.agg(F.max("month")).first()[0]
+    cohorts = active.filter("month = cohort").select("subreddit", "cohort", F.col("active").alias("members"))
+    grid = cohorts.select("*", F.explode(F.sequence("cohort", F.lit(last))).alias("month"))
+    filled = grid.join(active, ["subreddit", "cohort", "month"], "left").withColumn("active", F.coalesce("active", F.lit(0)).cast("bigint"))
+    name = F.format_string("%04d-%02d", F.floor(F.col("cohort") / 12), F.col("cohort") % 12 + 1)
+    return filled.select("subreddit", name.alias("cohort"), (F.col("month") - F.col("cohort")).cast("int").alias("months_later"),
+                         "members", "active", (F.col("active") / F.col("members")).alias("retention"))
+
+
+def member_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of those who first took part in a topical community in a month are active in later months."""
+    columns = ["subreddit", "author", "created_utc"]
+    submissions = inputs.topical_submissions(spark, base_dir).select(*columns)
+    return cohort_activity(submissions.unionByName(inputs.topical_comments(spark, base_dir).select(*columns)))
