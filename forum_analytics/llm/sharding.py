@@ -1,16 +1,21 @@
-"""Even shards that keep linked documents together, by packing whole groups largest first.
+"""Even shards that keep linked documents together, by balanced label propagation.
 
-Groups of one size are interchangeable, so how many of each size every shard
-takes is settled from the counts per size alone.  A shard takes the largest
-groups that still fit, and documents without links, groups of one, fill what
-is left.  Only groups for which no shard has enough room left are cut.
+A document's label is its shard.  In each pass, documents apart from most of
+their group ask to move to the shard where most of it is.  Shards stay full,
+so moves are granted in matched numbers: against documents that want to go the
+other way, or against documents without links.  Passes end when no fewer links
+are cut.
+
+The first labels come from packing whole groups, largest first: groups of one
+size are interchangeable, so how many of each size a shard takes is settled
+from the counts per size alone.
 """
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.llm.common import read_table, stage, with_position
@@ -43,6 +48,63 @@ def passed(ends: Column, place: Column) -> Column:
     return F.size(F.filter(ends, lambda end: end <= place))
 
 
+def cut_links(held: DataFrame) -> int:
+    """Pairs of linked documents in different shards, from the rows of ``held`` (_group, shard, count)."""
+    apart = F.col("count") * (F.sum("count").over(Window.partitionBy("_group")) - F.col("count"))
+    return int(held.select(apart.cast("decimal(38,0)").alias("apart")).agg(F.sum("apart")).first()[0] or 0) // 2
+
+
+def grants(asked: dict[tuple[int, int], int], free: dict[int, int]) -> list[tuple[int, int, int, int, int]]:
+    """Which of the documents that ask to move may, as ``(shard, wish, from, to, new shard)`` with ranks among equal wishes.
+
+    ``asked`` counts the wishes by shard and wished shard, ``free`` the
+    documents without links by shard, whose wish is -1.  As many documents
+    enter a shard as leave it.
+    """
+    moves, used = [], dict.fromkeys(free, 0)
+    for (shard, wish), count in sorted(asked.items()):
+        matched = min(count, asked.get((wish, shard), 0))
+        swapped = min(count - matched, free.get(wish, 0) - used.get(wish, 0))
+        if matched + swapped:
+            moves.append((shard, wish, 0, matched + swapped, wish))
+        if swapped:
+            moves.append((wish, -1, used[wish], used[wish] + swapped, shard))
+            used[wish] += swapped
+    return moves
+
+
+def propagate(placed: DataFrame) -> DataFrame:
+    """Move the rows of the written table ``placed`` (_row, _group, shard) until no fewer links are cut; shard sizes stay.
+
+    What reaches the driver is one number per pair of shards.
+    """
+    before, cut = placed, None
+    while True:
+        held = stage(placed.groupBy("_group", "shard").count(), "shard-groups")
+        now = cut_links(held)
+        if cut is not None and now >= cut:
+            return before
+        if not now:
+            return placed
+        group = Window.partitionBy("_group")
+        # Where two shards hold as much of a group, a hash decides, so that wishes go both ways.
+        most = F.max(F.struct("count", F.xxhash64("_group", "shard", F.lit(now)), "shard")).over(group)["shard"]
+        wishes = held.select("_group", "shard", "count", F.when(F.sum("count").over(group) == 1, -1).otherwise(most).alias("_wish"))
+        wishes = stage(wishes.where("_wish != shard"), "shard-wishes")
+        asked = {(r["shard"], r["_wish"]): r["n"] for r in wishes.groupBy("shard", "_wish").agg(F.sum("count").alias("n")).collect()}
+        free = {shard: asked.pop((shard, wish)) for shard, wish in list(asked) if wish == -1}
+        moves = grants(asked, free)
+        if not moves:
+            return placed
+        asking = stage(placed.join(wishes.drop("count"), ["_group", "shard"]).select("_row", "shard", "_wish"), "shard-asking")
+        table = placed.sparkSession.createDataFrame(moves, "shard int, _wish int, _from long, _to long, _new int")
+        ranked = with_position(asking, ["shard", "_wish"], ["_row"], "_rank").join(F.broadcast(table), ["shard", "_wish"])
+        moved = ranked.where("_rank >= _from and _rank < _to").select("_row", "_new")
+        columns = [F.coalesce("_new", "shard").alias("shard") if c == "shard" else c for c in placed.columns]
+        before, cut = placed, now
+        placed = stage(placed.join(moved, "_row", "left").select(*columns), "shard-rows")
+
+
 def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in it) to a written table with a ``_group``.
 
@@ -82,7 +144,7 @@ def balanced_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     in_piece = F.when(F.col("_group").isin(large), F.col("_member") % full).otherwise(F.col("_member"))
     rest = F.get(F.array(*map(F.lit, order)), passed(room_ends, F.col("_line") + in_piece))
     placed = members.join(homes, ["_group", "_piece"]).select(*rows.columns, F.coalesce("_home", rest).alias("shard"))
-    return with_position(stage(placed, "shard-rows"), ["shard"], ["_row"], "slot")
+    return with_position(propagate(stage(placed, "shard-rows")), ["shard"], ["_row"], "slot")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
