@@ -111,9 +111,8 @@ def decode(model: LanguageModel, text: str | None) -> tuple[str, float, bool]:
     for grams in ngrams(text):
         total += model.weights.take(grams, axis=0).sum(axis=0, dtype=np.float64)
         count += len(grams)
-    if not count:
-        return UNDETERMINED, 0.0, True
-    odds = total / count * min(count, EVIDENCE)
+    # A text too short for an n-gram tells nothing: all languages are alike.
+    odds = total / max(count, 1) * min(count, EVIDENCE)
     losses = np.logaddexp(0, -model.codes * odds) @ model.trust
     belief = np.exp(losses.min() - losses)
     belief /= belief.sum()

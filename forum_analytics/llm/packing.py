@@ -13,12 +13,15 @@ from __future__ import annotations
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from forum_analytics.llm.common import read_table, slices, stage, with_position
 
@@ -26,6 +29,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 # The vocabulary of byte_bpe_50k.json, as ranks, for an encoder several times as fast with the same ids.
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+PLAIN_TOKENIZER_FILE = "byte_bpe_50k.json"
 
 # How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +44,14 @@ def load_encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(encoder: tiktoken.Encoding, plain: Callable[[], Tokenizer], text: str) -> np.ndarray:
+    """The ids of a text.  The faster encoder gives up on very long runs of white space; those texts go to the plain one."""
+    try:
+        return encoder.encode_to_numpy(text, allowed_special="all").astype("<u4")
+    except ValueError:
+        return np.array(plain().encode(text, add_special_tokens=False).ids, "<u4")
+
+
 def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut each document into pieces of at most ``size`` tokens.
 
@@ -52,10 +64,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, width = load_encoder(tokenizer), END_OF_DOCUMENT.to_bytes(4, "little"), 4 * size
+        plain = cache(lambda: Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer), PLAIN_TOKENIZER_FILE)))
         for batch in slices(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
+                ids = token_ids(encoder, plain, text or "").tobytes() + end
                 rows += [(doc, at // 4, ids[at : at + width], len(ids) // 4) for at in range(0, len(ids), width)]
             doc, start, tokens, total = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
@@ -118,7 +131,8 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     table = pieces.sparkSession.createDataFrame(
         slots, "length long, _from long, _to long, _times long, _first long, _offset long"
     )
-    ranked = with_position(pieces, ["length"], ["doc_id", "start"], "_position")
+    order = [c for c in ("doc_id", "start", "piece") if c in pieces.columns]
+    ranked = with_position(pieces, ["length"], order, "_position")
     at = F.col("_position") - F.col("_from")
     # The slots are bounded by the possible lengths, never by the number of documents.
     return (

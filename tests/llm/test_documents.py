@@ -31,6 +31,17 @@ def test_packing_round_trip(docs, texts):
         assert end <= 64
 
 
+def test_long_white_space_is_packed(spark):
+    path = packing.tokenizer_path()
+    plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_500_000 + "b", "x" + "\n" * 1_200_000, "word " * 400_000]
+    cut = packing.cut_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    found = defaultdict(list)
+    for row in sorted(cut.collect(), key=lambda r: (r["doc_id"], r["start"])):
+        found[row["doc_id"]] += np.frombuffer(row["tokens"], "<u4").tolist()
+    assert found == {i: [*plain.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_patterns_use_every_piece_and_waste_little():
     rng = np.random.default_rng(0)
     histogram = {length: int(rng.integers(1, 4000)) for length in range(1, 1025)}
@@ -82,6 +93,20 @@ def test_shards_cut_no_more_groups_than_they_must(spark, sizes, shards, cut):
     assert sum(len(homes[group]) > fewest[group] for group in fewest) <= cut
 
 
+@pytest.mark.parametrize(("sizes", "left"), [([2] * 160, 0.5), ([5] * 30 + [1] * 40, 0.5), ([90, 40] + [3] * 50 + [1] * 7, 0.9)])
+def test_propagation_cuts_fewer_links_at_each_pass(spark, monkeypatch, sizes, left):
+    groups = [group for group, size in enumerate(sizes) for _ in range(size)]
+    dealt = spark.createDataFrame([(i, g, i % 8) for i, g in enumerate(groups)], "_row long, _group long, shard int")
+    cuts, measure = [], sharding.cut_links
+    monkeypatch.setattr(sharding, "cut_links", lambda held: cuts.append(measure(held)) or cuts[-1])
+    placed = sharding.propagate(stage(dealt, "test-rows")).collect()
+    assert sorted((r["_row"], r["_group"]) for r in placed) == list(enumerate(groups))
+    assert Counter(r["shard"] for r in placed) == Counter(i % 8 for i in range(len(groups)))
+    assert all(later < earlier for earlier, later in zip(cuts[:-1], cuts[1:-1]))
+    end = measure(spark.createDataFrame(placed).groupBy("_group", "shard").count())
+    assert end == min(cuts) < left * cuts[0]
+
+
 def test_benchmark_passages(spark):
     item = " ".join(f"w{i}" for i in range(20))
     benchmark = spark.createDataFrame([(7, item), (8, "Short item"), (9, ""), (None, None), (7, item)], "item_id long, text string")
@@ -170,10 +195,13 @@ def test_models_take_odd_and_empty_tables(spark, request, table):
     assert quality_rules.measured(rows).count() == count
 
 
-def test_a_text_without_ngrams_has_no_language():
+def test_a_text_too_short_for_ngrams_may_have_any_language():
     weights = np.zeros((1 << language.BUCKET_BITS, 1), np.float32)
     model = language.LanguageModel(["de", "en"], np.array([[-1], [1]]), weights, np.ones(1))
-    assert language.decode(model, "a") == (language.UNDETERMINED, 0.0, True)
+    for text in ("a", "42 a", "# A", "\u00e9"):
+        assert language.decode(model, text) == ("de", 0.5, True)
+    for text in (None, "", " 42 #"):
+        assert language.decode(model, text) == (language.UNDETERMINED, 0.0, True)
     assert language.decode(model, "ab")[1] == 0.5
 
 
