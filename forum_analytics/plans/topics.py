@@ -45,7 +45,10 @@ def discover_discussion_topics(spark: SparkSession, base_dir: str, out_dir: str
     """The ten heaviest terms of each of ten topics; every comment's share of each topic is written as a table."""
     docs = inputs.staged(inputs.clean_comments(spark, base_dir).select("id", topic_tokens("body").alias("tokens")))
     model, vocab, vectors = learn_topics(docs)
-    shares = model.transform(vectors).select("id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share"))
+    # A comment without any known term says nothing about its topic: all are alike.
+    found = vector_to_array("topicDistribution")
+    found = F.when(F.array_max(found) > 0, found).otherwise(F.array_repeat(F.lit(1.0 / TOPICS), TOPICS))
+    shares = model.transform(vectors).select("id", F.posexplode(found).alias("topic", "share"))
     path = out_dir or run_folder(spark, "comment_topics")
     write_stage(shares.withColumn("topic", F.col("topic") + 1), path)
     log.info("topic shares of every comment written to %s", path)
