@@ -52,30 +52,31 @@ def token_ids(encoder: tiktoken.Encoding, plain: Callable[[], Tokenizer], text:
         return np.array(plain().encode(text, add_special_tokens=False).ids, "<u4")
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, id_bytes: int = 4) -> DataFrame:
     """Tokenise ``docs`` (doc_id, text) and cut each document into pieces of at most ``size`` tokens.
 
     Every document ends with one end token, so a null or empty text is one
     piece of length 1.  Repeated rows are packed as often as they come.
-    Returns doc_id, start, length, tokens (32-bit little-endian ids) and
-    doc_tokens; other columns of ``docs`` are not read.
+    Returns doc_id, start, length, tokens (little-endian ids of ``id_bytes``
+    bytes; 2 are enough for this vocabulary) and doc_tokens; other columns of
+    ``docs`` are not read.
     """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, width = load_encoder(tokenizer), END_OF_DOCUMENT.to_bytes(4, "little"), 4 * size
+        encoder, end, width = load_encoder(tokenizer), END_OF_DOCUMENT.to_bytes(id_bytes, "little"), id_bytes * size
         plain = cache(lambda: Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer), PLAIN_TOKENIZER_FILE)))
         for batch in slices(batches):
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                ids = token_ids(encoder, plain, text or "").tobytes() + end
-                rows += [(doc, at // 4, ids[at : at + width], len(ids) // 4) for at in range(0, len(ids), width)]
+                ids = token_ids(encoder, plain, text or "").astype(f"<u{id_bytes}").tobytes() + end
+                rows += [(doc, at // id_bytes, ids[at : at + width], len(ids) // id_bytes) for at in range(0, len(ids), width)]
             doc, start, tokens, total = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(doc, batch.schema.field(0).type),
                     pa.array(start, pa.int64()),
-                    pa.array([len(t) // 4 for t in tokens], pa.int64()),
+                    pa.array([len(t) // id_bytes for t in tokens], pa.int64()),
                     pa.array(tokens, pa.binary()),
                     pa.array(total, pa.int64()),
                 ],

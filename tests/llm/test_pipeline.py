@@ -30,7 +30,7 @@ def test_packed_pieces_hold_every_token_once(docs, texts, spark):
         assert row["offset"] == ends.get(row["sequence_id"], 0)
         ends[row["sequence_id"]] = row["offset"] + row["length"]
     assert max(ends.values()) <= 1024
-    assert {k: np.frombuffer(v, "<u4").tolist() for k, v in ids.items()} == {
+    assert {k: np.frombuffer(v, "<u2").tolist() for k, v in ids.items()} == {
         i: [*reference.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
 
 
