@@ -54,8 +54,12 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences, one row per piece with its token ids."""
-    return packing.pack_pieces(stage(packing.cut_documents(docs, packing.tokenizer_path()), "packed-pieces"))
+    """Tokenise the documents and place them in training sequences, one row per piece with its 16-bit token ids."""
+    cut = packing.cut_documents(docs, packing.tokenizer_path(), id_bytes=2).withColumn("piece", F.monotonically_increasing_id())
+    pieces = stage(cut, "packed-pieces")
+    # Places are found from the lengths alone; the token ids are shuffled once, to meet them.
+    placed = packing.pack_pieces(pieces.select("doc_id", "start", "length", "piece"))
+    return pieces.join(placed.select("piece", "sequence_id", "offset"), "piece").drop("piece")
 
 
 STAGES = [
