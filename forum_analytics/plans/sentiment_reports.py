@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forum_analytics.functions.text import remove_stop_words, word_tokens
+from forum_analytics.functions.text import clean_text, letters_only_tokens, remove_stop_words, word_tokens
 from forum_analytics.functions.time import utc_day
 from forum_analytics.operators.corpus import SENTIMENTS, top_groups
 from forum_analytics.operators.keywords import load_dictionary, tag_topics, topic_long
+from forum_analytics.operators.phrases import repeated_lines
 from forum_analytics.operators.ranking import top_n_per_group
 from forum_analytics.operators.reports import (
     count_by,
@@ -141,3 +142,33 @@ def sentiment_word_weights(spark: SparkSession, base_dir: str, n: int = 10_000,
     kept = top_n_per_group(counts, ["sentiment"], [F.col("occurrences").desc(), F.col("word").asc()], k, rank_col="_r")
     largest = F.max("occurrences").over(Window.partitionBy("sentiment"))
     return kept.select("sentiment", "word", "occurrences", (F.col("occurrences") / largest).alias("weight"))
+
+
+def line_moods(texts: DataFrame, labels: DataFrame, top: int = 100) -> DataFrame:
+    """The most repeated lines of ``texts`` (id, author, words), with the positive share of ``labels`` (id, sentiment).
+
+    The share is positive / (positive + negative) over the labelled texts that
+    hold the line and over those that don't, and null where there are neither.
+    """
+    lines, holders = repeated_lines(texts, top)
+    labels = inputs.staged(labels.filter(F.col("sentiment").isin("positive", "negative")).select(
+        "id", (F.col("sentiment") == "positive").cast("bigint").alias("positive")))
+    sums = [F.count(F.lit(1)), F.coalesce(F.sum("positive"), F.lit(0))]
+    total = labels.agg(sums[0].alias("all"), sums[1].alias("all_positive"))
+    held = holders.join(labels, "id").groupBy("rank").agg(sums[0].alias("with"), sums[1].alias("with_positive"))
+    out = lines.join(held, "rank", "left").fillna(0, ["with", "with_positive"]).join(F.broadcast(total))
+    share = [F.try_divide(a.cast("double"), b.cast("double")) for a, b in (
+        (F.col("with_positive"), F.col("with")),
+        (F.col("all_positive") - F.col("with_positive"), F.col("all") - F.col("with")))]
+    return out.select("rank", "line", "words", "authors", "comments", share[0].alias("share_with"), share[1].alias("share_without"))
+
+
+def quoted_lines_and_mood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 100 lines that most people repeat word for word, and the mood of comments with and without them.
+
+    Case and punctuation don't matter; deleted accounts are nobody.
+    """
+    words = F.transform(letters_only_tokens(clean_text("body")), F.lower)
+    author = F.when(F.col("author") != "[deleted]", F.col("author"))
+    texts = inputs.clean_comments(spark, base_dir).select("id", author.alias("author"), words.alias("words"))
+    return line_moods(texts, inputs.labelled_comments(spark, base_dir).select("id", "sentiment"))
