@@ -5,11 +5,13 @@ strings lie in pieces with the same hash, and each hash's pieces form a shard
 of their own.  Hashes that occur once and all but the first of equal pieces
 need no sorting.  The suffixes of what remains are ordered by induced sorting,
 and neighbours that share enough bytes are repetitions.  Where too much text shares
-one hash to be sorted in memory, its windows are compared by hash instead.
+one hash to be sorted in memory, it is cut anew by hashes of longer strings,
+which tell more of it apart.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,35 +34,48 @@ GROUP_BYTES = 1 << 22
 BYTE_HASHES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 
 
-def pieces(data: bytes, window: int) -> tuple[np.ndarray, ...]:
-    """Hash, start and end of each run of windows whose smallest anchor hash is the same, and if that hash recurs in it."""
+def pieces(data: bytes, window: int, anchor: int) -> tuple[np.ndarray, ...]:
+    """Hash, start and end of each run of windows whose smallest hash of ``anchor`` bytes is the same, and if that hash recurs in it.
+
+    Anchors as long as the window give every window a piece of its own.
+    """
     if len(data) < window:
         return (np.empty(0, np.int64),) * 4
-    hashes = window_hashes(BYTE_HASHES[np.frombuffer(data, np.uint8)], ANCHOR_BYTES)
-    smallest = widen(hashes, window - ANCHOR_BYTES + 1, np.minimum)
+    hashes = window_hashes(BYTE_HASHES[np.frombuffer(data, np.uint8)], anchor)
+    if anchor == window:
+        starts = np.arange(len(hashes))
+        return hashes.view(np.int64), starts, starts + window, np.zeros(len(hashes), bool)
+    smallest = widen(hashes, window - anchor + 1, np.minimum)
     starts = np.r_[0, np.flatnonzero(smallest[1:] != smallest[:-1]) + 1]
     ends = np.r_[starts[1:], len(smallest)] + window - 1
     # Places of hashes that an earlier place had; only a piece with one can repeat itself.
-    least = np.flatnonzero(anchors(hashes, window - ANCHOR_BYTES + 1))
+    least = np.flatnonzero(anchors(hashes, window - anchor + 1))
     order = np.argsort(hashes[least], kind="stable")
     again = np.sort(least[order[1:]][hashes[least][order][1:] == hashes[least][order][:-1]])
-    recurs = np.searchsorted(again, ends - ANCHOR_BYTES, "right") > np.searchsorted(again, starts)
+    recurs = np.searchsorted(again, ends - anchor, "right") > np.searchsorted(again, starts)
     return smallest[starts].view(np.int64), starts, ends, recurs
 
 
-def cut_pieces(texts: DataFrame, window: int) -> DataFrame:
-    """The pieces of all texts: hash, start and end."""
+def cut_pieces(texts: DataFrame, window: int, anchor: int) -> DataFrame:
+    """The pieces of the listed ``places`` of all texts: hash, start and end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            found = [pieces(text.encode(), window) for text in batch.column(2).to_pylist()]
-            sizes = [len(f[0]) for f in found]
-            keys = [np.repeat(batch.column(i).to_numpy(), sizes) for i in (0, 1)]
-            anchor, start, end, recurs = (np.concatenate(c) for c in zip(*found, strict=True))
-            columns = [*keys, anchor, start.astype(np.int32), end.astype(np.int32), recurs.astype(bool)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEY, "anchor", "start", "end", "recurs"])
+            found, rows = [], []
+            for number, (text, places) in enumerate(zip(*(batch.column(i).to_pylist() for i in (2, 3)), strict=True)):
+                data = text.encode()
+                for place in places:
+                    anchor_hashes, start, end, recurs = pieces(data[place["start"] : place["end"]], window, anchor)
+                    found.append((anchor_hashes, start + place["start"], end + place["start"], recurs))
+                    rows.append(np.full(len(start), number))
+            if not found:
+                continue
+            keys = [batch.column(i).take(pa.array(np.concatenate(rows))) for i in (0, 1)]
+            hashes, start, end, recurs = (np.concatenate(c) for c in zip(*found, strict=True))
+            columns = [hashes, start.astype(np.int32), end.astype(np.int32), recurs.astype(bool)]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns)], [*KEY, "anchor", "start", "end", "recurs"])
 
-    return texts.select(*KEY, "text").mapInArrow(run, "_doc long, _text long, anchor long, start int, end int, recurs boolean")
+    return texts.select(*KEY, "text", "places").mapInArrow(run, "_doc long, _text long, anchor long, start int, end int, recurs boolean")
 
 
 def contents(texts: DataFrame, doc_type: str, whole: bool) -> DataFrame:
@@ -140,67 +155,60 @@ def sorted_shards(rows: DataFrame, window: int) -> DataFrame:
     return ordered.select(*KEY, "anchor", "start", "content").mapInArrow(run, "_doc long, _text long, start int, end int")
 
 
-def compared_windows(texts: DataFrame, doc_type: str, window: int) -> DataFrame:
-    """Spans of the windows in the listed ``places`` that occur earlier in one of them, by a hash of 128 bits."""
+def at_places(docs: DataFrame, rows: DataFrame, job: str) -> tuple[DataFrame, DataFrame]:
+    """The texts that ``rows`` lists places of, each once with its ``places``, and the stage table of the places.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            units = BYTE_HASHES[np.frombuffer(batch.column(3)[0].as_py().encode(), np.uint8)]
-            for place in batch.column(4)[0].as_py():
-                part = units[place["start"] : place["end"]]
-                first, second = (window_hashes(u, window).view(np.int64) for u in (part, ~part))
-                keys = [batch.column(i).take(pa.array(np.zeros(len(first), np.int64))) for i in (0, 1, 2)]
-                at = np.arange(place["start"], place["start"] + len(first), dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, (at, first, second))], [*KEY, "doc_id", "start", "hash", "check"])
-
-    schema = f"_doc long, _text long, doc_id {doc_type}, start int, hash long, check long"
-    windows = stage(texts.select(*KEY, "doc_id", "text", "places").mapInArrow(run, schema), "byte-windows")
-    first = F.min(F.struct("doc_id", "_text", "start", "_doc")).alias("first")
-    twice = windows.groupBy("hash", "check").agg(F.count("*").alias("rows"), first).where("rows > 1")
-    later = windows.join(twice, ["hash", "check"]).where(
-        (F.col("first.start") != F.col("start")) | (F.col("first._doc") != F.col("_doc")) | (F.col("first._text") != F.col("_text"))
-    )
-    spans = stage(later.select(*KEY, "start", (F.col("start") + window).alias("end")), "byte-window-spans")
-    discard(windows)
-    return spans
+    Repeated rows are one text here, and lose the same bytes.
+    """
+    place = F.struct("anchor", "start", "end", "recurs")
+    places = stage(rows.groupBy(*KEY).agg(F.collect_set(place).alias("places")), job)
+    return docs.join(places, KEY).dropDuplicates(KEY), places
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, group_bytes: int = GROUP_BYTES) -> DataFrame:
-    """For each text with strings of ``window`` bytes that occur earlier, its key and the ``spans`` they cover."""
+    """For each text with strings of ``window`` bytes that occur earlier, its key and the ``spans`` they cover.
+
+    Each stage table goes as soon as the next one is written, so that the
+    largest of them never lie on disk together.
+    """
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    cut = stage(cut_pieces(docs, window), "byte-pieces")
-    shared = cut.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("shared"))
-    listed = cut.join(shared, "anchor", "left").where("shared or recurs")
-    places = listed.groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "end", "recurs")).alias("places"))
-    # Repeated rows are one text here, and lose the same bytes.
-    texts = stage(docs.join(places, KEY).dropDuplicates(KEY), "byte-candidates")
-    discard(cut)
-
-    found = stage(contents(texts, doc_type, whole=False), "byte-contents")
-    rank = F.struct("doc_id", "_text", "start")
-    firsts = found.groupBy("anchor", "content").agg(F.min(F.struct(rank.alias("rank"), "_doc", "end", "recurs")).alias("first"))
-    firsts = stage(firsts, "byte-firsts")
-    copies = found.join(firsts, ["anchor", "content"]).where(
-        ~(F.col("first.rank.start").eqNullSafe(F.col("start")) & (F.col("first._doc") == F.col("_doc")) & (F.col("first.rank._text") == F.col("_text")))
-    )
-    # Pieces that differ from others of their hash, or may repeat themselves, are left to sort.
-    sizes = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("several"), F.sum(F.expr("first.end - first.rank.start")).alias("bytes"))
-    groups = sizes.select("anchor", "several", (F.col("bytes") > group_bytes).alias("large")).where("several or large")
-    groups = stage(groups, "byte-groups")
-    first = firsts.join(groups, "anchor", "left").where("several or first.recurs")
-
-    def with_places(chosen: str) -> DataFrame:
-        place = F.struct("anchor", "first.rank.start", "first.end", "first.recurs").alias("place")
-        wanted = first.where(chosen).select("first._doc", "first.rank._text", place)
-        return texts.drop("places").join(wanted.groupBy(*KEY).agg(F.collect_set("place").alias("places")), KEY)
-
-    rest = contents(with_places("not coalesce(large, false)"), doc_type, whole=True)
-    spans = copies.select(*KEY, "start", "end").unionByName(sorted_shards(rest, window))
-    compared = [] if groups.where("large").isEmpty() else [compared_windows(with_places("large"), doc_type, window)]
-    for more in compared:
-        spans = spans.unionByName(more)
-    repeated = stage(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-bytes")
-    discard(texts, found, firsts, groups, *compared)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.octet_length("text").alias("end")))
+    texts, waiting, spans = docs.withColumn("places", whole), [], []
+    for anchor in (ANCHOR_BYTES, (ANCHOR_BYTES + window) // 2, window):
+        cut = stage(cut_pieces(texts, window, anchor), "byte-pieces")
+        discard(*waiting)
+        shared = stage(cut.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("shared")), "byte-shared")
+        texts, places = at_places(docs, cut.join(shared, "anchor", "left").where("shared or recurs"), "byte-places")
+        discard(cut, shared)
+        found = stage(contents(texts, doc_type, whole=False), "byte-contents")
+        discard(places)
+
+        rank = F.struct("doc_id", "_text", "start")
+        firsts = found.groupBy("anchor", "content").agg(F.min(F.struct(rank.alias("rank"), "_doc", "end", "recurs")).alias("first"))
+        firsts = stage(firsts, "byte-firsts")
+        copies = found.join(firsts, ["anchor", "content"]).where(
+            ~(F.col("first.rank.start").eqNullSafe(F.col("start")) & (F.col("first._doc") == F.col("_doc")) & (F.col("first.rank._text") == F.col("_text")))
+        )
+        spans.append(stage(copies.select(*KEY, "start", "end"), "byte-copies"))
+        discard(found)
+
+        # Pieces that differ from others of their hash, or may repeat themselves, are left to sort.
+        size = F.sum(F.expr("first.end - first.rank.start"))
+        groups = firsts.groupBy("anchor").agg((F.count("*") > 1).alias("several"), (size > group_bytes).alias("large"))
+        groups = stage(groups.where("several or large"), "byte-groups")
+        left = firsts.join(groups, "anchor", "left").where("several or first.recurs").select(
+            "first._doc", "first.rank._text", "anchor", "first.rank.start", "first.end", "first.recurs", F.coalesce("large", F.lit(False)).alias("large"))
+        small, small_places = at_places(docs, left.where("not large"), "byte-places")
+        texts, large_places = at_places(docs, left.where("large"), "byte-places")
+        discard(firsts, groups)
+        spans.append(stage(sorted_shards(contents(small, doc_type, whole=True), window), "byte-spans"))
+        discard(small_places)
+        waiting = [large_places]
+        if large_places.isEmpty():
+            break
+    found = functools.reduce(DataFrame.unionByName, spans)
+    repeated = stage(found.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-bytes")
+    discard(*waiting, *spans)
     return repeated
 
 
@@ -212,7 +220,7 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, group_byt
     bytes, which need not be valid text any more.  A null text is empty, a
     null doc_id comes first, rows that repeat id and text count as one, and
     other columns are not read.  Pieces of one hash with more than
-    ``group_bytes`` are not sorted in memory but compared window by window.
+    ``group_bytes`` are cut by longer strings before they are sorted.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

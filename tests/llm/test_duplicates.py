@@ -100,7 +100,7 @@ def test_a_phrase_in_every_text_is_not_sorted_in_one_task(spark, monkeypatch):
 
     monkeypatch.setattr(repeated_bytes, "sorted_shards", watched)
     assert remove_repeated_bytes(docs, group_bytes=4000).where(f"n_removed >= {len(phrase)}").count() == 199
-    assert largest[0] <= 4000
+    assert max(largest) <= 4000
 
 
 def test_empty_tables(no_docs):
