@@ -12,10 +12,12 @@ which tell more of it apart.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +51,7 @@ def pieces(data: bytes, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     starts = np.r_[0, np.flatnonzero(smallest[1:] != smallest[:-1]) + 1]
     ends = np.r_[starts[1:], len(smallest)] + window - 1
     # Places of hashes that an earlier place had; only a piece with one can repeat itself.
-    least = np.flatnonzero(anchors(hashes, window - anchor + 1))
+    least = np.flatnonzero(anchors(hashes, window - anchor + 1, smallest))
     order = np.argsort(hashes[least], kind="stable")
     again = np.sort(least[order[1:]][hashes[least][order][1:] == hashes[least][order][:-1]])
     recurs = np.searchsorted(again, ends - anchor, "right") > np.searchsorted(again, starts)
@@ -83,18 +85,17 @@ def contents(texts: DataFrame, doc_type: str, whole: bool) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 64):
-            rows, values = [], []
-            for number, (text, places) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist(), strict=True)):
+            places = batch.column(4)
+            sizes = pc.list_value_length(places).to_numpy()
+            columns = places.flatten().flatten()
+            cuts = zip(*(c.to_pylist() for c in columns[1:3]), strict=True)
+            values = []
+            for text, size in zip(batch.column(3).to_pylist(), sizes.tolist(), strict=True):
                 data = text.encode()
-                for place in places:
-                    part = data[place["start"] : place["end"]]
-                    rows.append((number, place["anchor"], place["start"], place["end"], place["recurs"]))
-                    values.append(part if whole else xxhash.xxh3_128_digest(part))
-            number, anchor, start, end, recurs = np.array(rows, np.int64).reshape(-1, 5).T
-            keys = [batch.column(i).take(pa.array(number)) for i in (0, 1, 2)]
-            numbers = [anchor, start.astype(np.int32), end.astype(np.int32), recurs.astype(bool)]
-            columns = [*keys, *map(pa.array, numbers), pa.array(values, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*KEY, "doc_id", "anchor", "start", "end", "recurs", "content"])
+                parts = (data[start:end] for start, end in itertools.islice(cuts, size))
+                values += parts if whole else map(xxhash.xxh3_128_digest, parts)
+            keys = [batch.column(i).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))) for i in (0, 1, 2)]
+            yield pa.RecordBatch.from_arrays([*keys, *columns, pa.array(values, pa.binary())], [*KEY, "doc_id", "anchor", "start", "end", "recurs", "content"])
 
     schema = f"_doc long, _text long, doc_id {doc_type}, anchor long, start int, end int, recurs boolean, content binary"
     return texts.select(*KEY, "doc_id", "text", "places").mapInArrow(run, schema)
@@ -125,11 +126,39 @@ def repeated_starts(parts: list[bytes], window: int) -> list[np.ndarray]:
     return [part - offset for part, offset in zip(np.split(later, cuts[1:]), offsets, strict=True)]
 
 
+def recurring_parts(parts: list[bytes], window: int) -> list[tuple[int, int, bytes]]:
+    """The stretches of ``parts`` worth sorting: number of the part, start in it and bytes.
+
+    A window can only recur if every shorter string in it does, so windows
+    with a string of ``(ANCHOR_BYTES + window) // 2`` bytes that occurs once
+    are left out.
+    """
+    length = (ANCHOR_BYTES + window) // 2
+    hashes = window_hashes(BYTE_HASHES[np.frombuffer(b"".join(parts), np.uint8)], length)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    recurs = np.zeros(len(hashes), bool)
+    recurs[order[1:][same]] = recurs[order[:-1][same]] = True
+    alive = widen(recurs, window - length + 1, np.logical_and)
+    # No window reaches from one part into the next.
+    ends = np.cumsum([len(part) for part in parts])
+    for back in range(1, window):
+        alive[ends[ends - back < len(alive)] - back] = False
+    marks = np.flatnonzero(np.diff(alive, prepend=False, append=False)).reshape(-1, 2)
+    numbers = np.searchsorted(ends, marks[:, 0], "right")
+    marks -= np.r_[0, ends][numbers][:, None]
+    return [(number, start, parts[number][start : end + window - 1]) for number, (start, end) in zip(numbers.tolist(), marks.tolist(), strict=True)]
+
+
 def sorted_shards(rows: DataFrame, window: int) -> DataFrame:
     """Spans of the pieces in ``rows`` that repeat an earlier piece of the same hash; a hash's pieces are sorted together."""
 
     def solve(group: list[tuple]) -> Iterator[tuple]:
-        for (doc, text, _, start, _), found in zip(group, repeated_starts([row[4] for row in group], window), strict=True):
+        parts = recurring_parts([row[4] for row in group], window)
+        if not parts:
+            return
+        for (number, at, _), found in zip(parts, repeated_starts([part for *_, part in parts], window), strict=True):
+            doc, text, start = group[number][0], group[number][1], group[number][3] + at
             cuts = np.flatnonzero(np.diff(found) > 1) + 1
             for run in np.split(found, cuts) if len(found) else ():
                 yield doc, text, start + int(run[0]), start + int(run[-1]) + window

@@ -33,14 +33,15 @@ def spread(at: np.ndarray, back: int, ahead: int, size: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def anchors(hashes: np.ndarray, span: int) -> np.ndarray:
+def anchors(hashes: np.ndarray, span: int, smallest: np.ndarray | None = None) -> np.ndarray:
     """Marks of the hashes that are the smallest of some ``span`` consecutive ones.
 
     Two equal runs of ``span`` hashes mark the same places, wherever they are,
     so comparing the marked ones, about two in ``span``, misses no equal run.
+    ``smallest`` is the least hash of each run, if it is known already.
     """
     if span == 1:
         return np.ones(len(hashes), bool)
-    smallest = widen(hashes, span, np.minimum)
+    smallest = widen(hashes, span, np.minimum) if smallest is None else smallest
     padded = np.concatenate([np.zeros(span - 1, np.uint64), smallest, np.zeros(span - 1, np.uint64)])
     return widen(padded, span, np.maximum) == hashes

@@ -103,6 +103,18 @@ def test_a_phrase_in_every_text_is_not_sorted_in_one_task(spark, monkeypatch):
     assert max(largest) <= 4000
 
 
+def test_only_text_that_may_recur_is_sorted():
+    rng = np.random.default_rng(3)
+    long, other, single = (bytes(rng.integers(97, 123, size).astype(np.uint8)) for size in (300, 150, 200))
+    parts = [long, single, other + long[50:200], b"a" * 250]
+    kept = repeated_bytes.recurring_parts(parts, 100)
+    assert kept == [(0, 50, long[50:200]), (2, 150, long[50:200]), (3, 0, parts[3])]
+    everything = repeated_bytes.repeated_starts(parts, 100)
+    found = repeated_bytes.repeated_starts([part for *_, part in kept], 100)
+    assert {(n, p) for n, e in enumerate(everything) for p in e} == {(n, at + p) for (n, at, _), f in zip(kept, found) for p in f}
+    assert repeated_bytes.recurring_parts([single], 100) == []
+
+
 def test_empty_tables(no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
     assert remove_repeated_passages(no_docs).count() == 0
