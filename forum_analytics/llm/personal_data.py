@@ -12,7 +12,9 @@ written in a national style.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,11 @@ REGION = re.compile(r"[^\s0-9@]*+[0-9@]\S*+(?: [^\s0-9@]*+[0-9@]\S*+)*+")
 ATOM = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
 # Atoms (numbers, words, signs) that a span has at most.
 SPAN_ATOMS = 16
-# Regions that the model learns from.
+# Atoms whose candidate spans are scored together, which bounds memory on text without spaces.
+BLOCK_ATOMS = 512
+# Regions that the model learns from, and the characters that each of them has at most.
 SAMPLE_REGIONS = 600
+SAMPLE_CHARACTERS = 99
 MIN_ODDS = 3.0
 
 Span = tuple[str, int, int]
@@ -68,7 +73,7 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 def pattern_spans(text: str) -> list[Span]:
     """Spans that the patterns find, by kind and then by start."""
     found = [("email", *span) for span in emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p := part.lstrip("0")) < 4 and int(p or 0) < 256 for part in m[0].split("."))]
     for match in CARD.finditer(text):
         digits = digits_of(match[0])
         if 13 <= len(digits) <= 19 and luhn(digits):
@@ -106,20 +111,18 @@ FEATURES = len(span_features("", 0, 0))
 
 
 class Lattice:
-    """All candidate spans of ``text`` from ``start`` to ``end``: atoms ``left`` to ``right`` and their features."""
+    """Candidate spans between the ``cuts`` of ``text`` into atoms, and their features; ``first`` limits where they start."""
 
-    def __init__(self, text: str, start: int = 0, end: int | None = None):
-        end = len(text) if end is None else end
-        self.cuts = [m.start() for m in ATOM.finditer(text, start, end)] + [end]
-        self.size = len(self.cuts) - 1
+    def __init__(self, text: str, cuts: list[int], first: int | None = None):
+        self.cuts, self.size = cuts, len(cuts) - 1
         self.spans = [
             (left, right)
-            for left in range(self.size)
-            if text[self.cuts[left]].isalnum() or text[self.cuts[left]] in "+("
+            for left in range(self.size if first is None else min(first, self.size))
+            if text[cuts[left]].isalnum() or text[cuts[left]] in "+("
             for right in range(left + 1, min(self.size, left + SPAN_ATOMS) + 1)
-            if text[self.cuts[right] - 1].isalnum()
+            if text[cuts[right] - 1].isalnum()
         ]
-        rows = [span_features(text, self.cuts[left], self.cuts[right]) for left, right in self.spans]
+        rows = [span_features(text, cuts[left], cuts[right]) for left, right in self.spans]
         self.features = np.array(rows, float).reshape(-1, FEATURES)
 
     def sums(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,37 +147,48 @@ class Lattice:
         ends = np.array(self.spans).reshape(-1, 2)
         return np.exp(ahead[ends[:, 0]][:, None] + scores + behind[ends[:, 1]][:, None] - ahead[-1])
 
-    def best(self, weights: np.ndarray) -> list[Span]:
-        """The best segmentation's spans whose score is well above that of leaving them out."""
-        scores = self.features @ weights
-        ending: dict[int, list] = {}
-        for (left, right), row in zip(self.spans, scores, strict=True):
+
+def worthwhile(text: str, start: int, end: int, weights: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """Candidate spans of ``text`` from ``start`` to ``end`` that score more than being left out: end, start, kind, score."""
+    while start < end:
+        cuts = [m.start() for m in islice(ATOM.finditer(text, start, end), BLOCK_ATOMS + SPAN_ATOMS + 1)]
+        if len(cuts) <= BLOCK_ATOMS + SPAN_ATOMS:
+            cuts.append(end)
+        lattice = Lattice(text, cuts, BLOCK_ATOMS)
+        for (left, right), row in zip(lattice.spans, lattice.features @ weights, strict=True):
             if row.max() > 0:
-                ending.setdefault(right, []).append((left, int(row.argmax()), float(row.max())))
-        value, back = [0.0], [None]
-        for cut in range(1, self.size + 1):
-            options = [(value[-1], None), *((value[left] + score, (left, kind, score)) for left, kind, score in ending.get(cut, ()))]
-            top = max(options, key=lambda option: option[0])
-            value.append(top[0])
-            back.append(top[1])
-        found, cut = [], self.size
-        while cut:
-            if back[cut] is None:
-                cut -= 1
-                continue
-            left, kind, score = back[cut]
-            if score > MIN_ODDS:
-                found.append((KINDS[kind], self.cuts[left], self.cuts[cut]))
-            cut = left
-        return found
+                yield cuts[right], cuts[left], int(row.argmax()), float(row.max())
+        start = cuts[min(BLOCK_ATOMS, lattice.size)]
+
+
+def best_spans(text: str, start: int, end: int, weights: np.ndarray) -> list[Span]:
+    """The spans of the best segmentation whose score is well above that of leaving them out.
+
+    What is left out scores 0, so the dynamic programming only needs to stop
+    where a worthwhile span ends.
+    """
+    ends, values, back = [start], [0.0], [None]
+    for stop, at, kind, score in sorted(worthwhile(text, start, end, weights)):
+        before = bisect_right(ends, at) - 1
+        if values[before] + score > values[-1]:
+            ends.append(stop)
+            values.append(values[before] + score)
+            back.append((before, kind, at, score))
+    found, step = [], len(ends) - 1
+    while step:
+        before, kind, at, score = back[step]
+        if score > MIN_ODDS:
+            found.append((KINDS[kind], at, ends[step]))
+        step = before
+    return found
 
 
 def learn_spans(docs: DataFrame, regions: int = SAMPLE_REGIONS, steps: int = 60) -> np.ndarray:
-    """Maximum-likelihood weights (features x kinds), from at most ``regions`` regions of ``docs`` with a digit or @."""
+    """Maximum-likelihood weights (features x kinds), from at most ``regions`` short regions of ``docs`` with a digit or @."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [m[0] for text in batch.column(0).to_pylist() for m in REGION.finditer(text) if len(m[0]) < 100]
+            found = [m[0] for text in batch.column(0).to_pylist() for m in REGION.finditer(text) if len(m[0]) <= SAMPLE_CHARACTERS]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["region"])
 
     rows = docs.where("text rlike '[0-9@]'").select("text").mapInArrow(draw, "region string").distinct()
@@ -186,7 +200,7 @@ def learn_spans(docs: DataFrame, regions: int = SAMPLE_REGIONS, steps: int = 60)
             start = spans[0][1]
             size = (COUNTRY if number % 4 == 3 else PLUS).match(text, start).end() - start
             text, spans = text[:start] + text[start + size :], [("phone", start, spans[0][2] - size)]
-        lattice = Lattice(text)
+        lattice = Lattice(text, [m.start() for m in ATOM.finditer(text)] + [len(text)])
         truth = np.zeros((len(lattice.spans), len(KINDS)))
         where = {(lattice.cuts[left], lattice.cuts[right]): i for i, (left, right) in enumerate(lattice.spans)}
         for kind, start, end in spans:
@@ -223,7 +237,7 @@ def find_spans(text: str | None, weights: np.ndarray) -> tuple[list[Span], list[
     for start, end in open_parts(text, known):
         part = text[start:end]
         if "@" in part or len(digits_of(part)) >= 9:
-            added += Lattice(text, start, end).best(weights)
+            added += best_spans(text, start, end, weights)
     return known, added
 
 

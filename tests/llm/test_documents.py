@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -172,6 +173,28 @@ def test_personal_data_model_learns_spans_that_the_patterns_miss(spark):
     assert (found[903]["known"], found[903]["added"]) == (["email:0:15"], ["phone:16:29"])
 
 
+def test_best_spans_of_long_unbroken_text(monkeypatch):
+    # Made-up numbers in one word; the weights are drawn at random.
+    rng = np.random.default_rng(5)
+    text = ",".join(f"x{i % 7}({200 + i})555-{1000 + i}" for i in range(60)) + "," + "0" * 5000 + ".0.0.1"
+    weights = rng.normal(0, 2, (personal_data.FEATURES, len(personal_data.KINDS)))
+    cuts = [m.start() for m in personal_data.ATOM.finditer(text)] + [len(text)]
+    lattice = personal_data.Lattice(text, cuts)
+    scores = (lattice.features @ weights).max(axis=1)
+    best = [0.0] * len(cuts)
+    for end in range(1, len(cuts)):
+        ways = [best[left] + score for (left, right), score in zip(lattice.spans, scores, strict=True) if right == end]
+        best[end] = max([best[end - 1], *ways])
+    monkeypatch.setattr(personal_data, "MIN_ODDS", 0)
+    worth = {(lattice.cuts[left], lattice.cuts[right]): score for (left, right), score in zip(lattice.spans, scores, strict=True)}
+    for block in (1, 7, 512):
+        monkeypatch.setattr(personal_data, "BLOCK_ATOMS", block)
+        spans = sorted(span[1:] for span in personal_data.best_spans(text, 0, len(text), weights))
+        assert all(end <= start for (_, end), (start, _) in pairwise(spans))
+        assert sum(worth[span] for span in spans) == pytest.approx(best[-1])
+    assert ("ip", len(text) - 5006, len(text)) in personal_data.pattern_spans(text)
+
+
 def test_held_out_language_and_quality(spark, sf_small):
     docs, labels = (spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("documents", "labels"))
     held = docs.where(fold("doc_id", 3) == 1)
