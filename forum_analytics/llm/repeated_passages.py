@@ -137,11 +137,12 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts, before, done = docs.select(*KEY, "text"), 0, []
     for length in lengths[:-1]:
         rows = stage(compared(texts, window, length, before), "passage-windows")
-        twice = rows.groupBy("hash").count().where("count > 1").select("hash")
+        # Written first: joined to the aggregate itself, all rows of a frequent hash would meet in one task.
+        twice = stage(rows.groupBy("hash").count().where("count > 1").select("hash"), "passage-hashes")
         places = rows.join(twice, "hash", "left_semi").groupBy(*KEY).agg(F.collect_set("at").alias("places"))
         # Repeated rows have equal keys and the same places, and stay as many.
         texts = stage(texts.select(*KEY, "text").join(places, KEY), "passage-candidates")
-        discard(rows, *done)
+        discard(rows, twice, *done)
         before, done = length, [texts]
 
     # Runs that are equal as a whole are settled by one row each.
@@ -157,11 +158,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     open_runs = open_runs.groupBy(*KEY).agg(F.collect_set("place").alias("places"))
     singles = single_windows(texts.select(*KEY, "text").dropDuplicates(KEY).join(open_runs, KEY), window)
     singles = stage(singles, "passage-singles")
-    twice = singles.groupBy("hash", "check").count().where("count > 1").select("hash", "check")
+    twice = stage(singles.groupBy("hash", "check").count().where("count > 1").select("hash", "check"), "passage-hashes")
     overlapping = singles.join(twice, ["hash", "check"], "left_semi").select(*KEY, F.col("at").alias("start"), (F.col("at") + 1).alias("end"))
     spans = equal.select(*KEY, "start", "end").unionByName(overlapping)
     found = stage(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("places")), "passages")
-    discard(texts, runs, contents, singles)
+    discard(texts, runs, contents, singles, twice)
     return found
 
 
