@@ -33,7 +33,7 @@ from forum_analytics.sources.stages import stage_table
 
 # Words left out of title terms: link fragments and the commonest article.
 TITLE_STOP_WORDS = ("http", "https", "amp", "rt", "t", "c", "the")
-# Largest class count the driver handles when building per-class expressions.
+# Most classes that a logistic model may have: it keeps a coefficient per class and term on the driver.
 MAX_CLASSES = 1_000
 
 
@@ -130,30 +130,32 @@ class NaiveBayesModel:
         return NaiveBayesModel(classes, stage_table(weights, "naive_bayes_weights"), vocab.select("term"), smoothing, stop_words, v)
 
     def predict(self, doc_terms: DataFrame, docs: DataFrame, id_col: str = "id") -> DataFrame:
-        """``docs`` with a ``predicted`` label; ties go to the smaller label index."""
-        classes = self.classes.orderBy("label_index").limit(MAX_CLASSES + 1).collect()
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"more than {MAX_CLASSES} classes")
-        log_floor = math.log(self.smoothing)
+        """``docs`` with a ``predicted`` label; ties go to the smaller label index.
+
+        A class that has seen none of a document's terms scores by its prior and the
+        document's length alone, so the best of those is found once per length.
+        Rows are made only for the classes that share a term with the document.
+        """
+        floor = F.lit(math.log(self.smoothing))
+        classes = self.classes.select("label", "label_index", "log_prior", "log_denominator")
+
+        def best(seen: Column) -> Column:
+            score = F.col("log_prior") + seen + F.col("_x") * (floor - F.col("log_denominator"))
+            return F.max(F.struct(score.alias("score"), (-F.col("label_index")).alias("order"), "label"))
+
         in_vocab = doc_terms.join(F.broadcast(self.vocab), "term")
         sizes = in_vocab.groupBy(id_col).agg(F.sum("term_count").alias("_x"))
         # Terms a class has seen add (log_count - ln(smoothing)) on top of the floor.
         # The weights are a written table, so Spark chooses the join by their size.
-        seen = in_vocab.join(self.weights, "term").groupBy(id_col).agg(
-            *[F.sum(F.when(F.col("label") == c["label"], F.col("term_count") * (F.col("log_count") - log_floor)))
-              .alias(f"_s{c['label_index']}") for c in classes]
-        )
-        scored = docs.join(sizes, id_col, "left").join(seen, id_col, "left")
-        x = F.coalesce(F.col("_x"), F.lit(0))
-        candidates = []
-        for c in classes:
-            i = c["label_index"]
-            score = (F.lit(c["log_prior"]) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))
-                     + x * F.lit(log_floor - c["log_denominator"]))
-            candidates.append(F.struct(score.alias("s"), F.lit(-i).alias("neg_index"), F.lit(c["label"]).alias("label")))
-        best = F.greatest(*candidates) if len(candidates) > 1 else candidates[0]
-        return scored.withColumn("predicted", best["label"]).drop(
-            "_x", *[f"_s{c['label_index']}" for c in classes])
+        seen = in_vocab.join(self.weights, "term").groupBy(id_col, "label").agg(
+            F.sum(F.col("term_count") * (F.col("log_count") - floor)).alias("_s"))
+        seen = seen.join(sizes, id_col).join(classes, "label").groupBy(id_col).agg(best(F.col("_s")).alias("_seen"))
+        none = docs.sparkSession.range(1).select(F.col("id").alias("_x"))
+        lengths = sizes.select("_x").union(none).distinct()
+        unseen = lengths.crossJoin(classes).groupBy("_x").agg(best(F.lit(0.0)).alias("_unseen"))
+        scored = docs.join(sizes, id_col, "left").withColumn("_x", F.coalesce("_x", F.lit(0)))
+        scored = scored.join(seen, id_col, "left").join(unseen, "_x", "left")
+        return scored.withColumn("predicted", F.greatest("_seen", "_unseen")["label"]).drop("_x", "_seen", "_unseen")
 
     def save(self, path: str, overwrite: bool = True) -> None:
         mode = "overwrite" if overwrite else "error"

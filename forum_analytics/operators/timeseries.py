@@ -150,6 +150,8 @@ def johansen_trace(panel: DataFrame, keys: Sequence[str], pos: str, series: Sequ
 
     ``dy_t`` and ``y_(t-1)`` are regressed on ``k_ar_diff`` lagged differences;
     from the residual moments, ``trace(r) = -n * sum_(i>=r) ln(1 - lambda_i)``.
+    Where more series are left than critical values are known for, ``crit_95``
+    and ``reject`` are null.
     """
     keys, series = list(keys), list(series)
     k = len(series)
@@ -185,11 +187,12 @@ def johansen_trace(panel: DataFrame, keys: Sequence[str], pos: str, series: Sequ
         s00, s11, s10 = resid(a, a) / n, resid(b, b) / n, resid(b, a) / n
         eig = np.linalg.eigvals(np.linalg.solve(s11, s10) @ np.linalg.solve(s00, s10.T))
         lam = np.sort(np.real(eig))[::-1]
+        critical = stats.JOHANSEN_TRACE_95_NO_DET
         rows = []
         for r in range(k):
             trace = float(-n * np.sum(np.log(1.0 - lam[r:])))
-            crit = stats.JOHANSEN_TRACE_95_NO_DET[k - r - 1]
-            rows.append((*key, r, trace, crit, bool(trace > crit)))
+            crit = critical[k - r - 1] if k - r <= len(critical) else None
+            rows.append((*key, r, trace, crit, None if crit is None else bool(trace > crit)))
         return rows
 
     return solve_groups(cells, keys, solve, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -48,6 +49,33 @@ def test_saved_model_predicts_the_same(spark, sf_small, titles):
     assert all(r.predicted_before == r.predicted_after == nb[r.id] for r in rows)
 
 
+def test_naive_bayes_takes_any_number_of_classes(spark):
+    # Made-up titles: every class has its own word, and one word is shared; classes differ in size.
+    train = [(f"{c}-{i}", f"class{c:04}", {f"own{c}": 1, "shared": 1 + c % 3}) for c in range(1_100) for i in range(1 + c % 2)]
+    test = [("a", {"own7": 2, "shared": 1}), ("b", {"shared": 3}), ("c", {"unknown": 1}), ("d", {"own7": 1, "own9": 1, "own10": 1})]
+    terms = "id string, term string, term_count long"
+    train_terms = spark.createDataFrame([(i, t, n) for i, _, bag in train for t, n in bag.items()], terms)
+    vocab = train_terms.select("term").distinct()
+    model = classify.NaiveBayesModel.fit(train_terms, spark.createDataFrame([r[:2] for r in train], "id string, label string"), vocab)
+    found = model.predict(spark.createDataFrame([(i, t, n) for i, bag in test for t, n in bag.items()], terms),
+                          spark.createDataFrame([(i,) for i, _ in test], "id string"))
+
+    rows, counts = Counter(label for _, label, _ in train), {}
+    for _, label, bag in train:
+        counts.setdefault(label, Counter()).update(bag)
+    known = {t for bag in counts.values() for t in bag}
+
+    def score(label, bag):
+        seen = counts[label]
+        chances = (n * math.log((seen[t] + 1) / (seen.total() + len(known))) for t, n in bag.items() if t in known)
+        return math.log(rows[label] / len(train)) + sum(chances)
+
+    predicted = {r["id"]: r["predicted"] for r in found.collect()}
+    assert found.columns == ["id", "predicted"] and set(predicted) == set("abcd")
+    for i, bag in test:
+        assert score(predicted[i], bag) == pytest.approx(max(score(label, bag) for label in counts))
+
+
 def test_reports_agree(spark, sf_small, titles):
     cm = cl.title_confusion_matrix(spark, sf_small).collect()
     nb = cl.naive_bayes_predictions(titles).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from forum_analytics.operators import reports
+from forum_analytics.plans import corpus_jobs
 
 
 def test_missing_counts_test_nan_only_in_float_columns(spark):
@@ -61,3 +62,9 @@ def test_topic_counts_include_empty_topics(spark):
     assert got == {"cat": 1, "owl": 0}
     wide = reports.topic_counts_by(df, "t", {"cat": ["cat"]}, [F.lit(1).alias("k")], long=False).first()
     assert wide.cat == 1
+
+
+def test_author_overlap_of_many_communities(spark, sf_small):
+    few = {tuple(r) for r in corpus_jobs.community_author_overlap(spark, sf_small).collect()}
+    many = {tuple(r) for r in corpus_jobs.community_author_overlap(spark, sf_small, n=70).collect()}
+    assert few and few <= many

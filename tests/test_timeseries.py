@@ -155,6 +155,15 @@ def test_johansen_matches_numpy(panel, train_np):
     assert got[0].crit_95 == 12.3212 and got[1].crit_95 == 4.1296
 
 
+def test_johansen_of_many_series_has_no_critical_value_for_the_first_ranks(spark):
+    names = [f"s{i}" for i in range(14)]
+    walks = np.random.default_rng(4).normal(size=(120, 14)).cumsum(axis=0)
+    df = spark.createDataFrame([("a", i, *map(float, row)) for i, row in enumerate(walks)], ["panel", "pos", *names])
+    got = sorted(ts.johansen_trace(df, ["panel"], "pos", names, 1).collect(), key=lambda r: r["rank"])
+    assert [r["crit_95"] is None for r in got] == [r["reject"] is None for r in got] == [True] * 2 + [False] * 12
+    assert all(r["trace"] > 0 for r in got)
+
+
 def test_interpolation_edges(spark):
     rows = [("a", i, v) for i, v in enumerate([None, 10.0, None, 30.0, None])]
     df = spark.createDataFrame(rows, "k string, t int, v double")
