@@ -1,13 +1,10 @@
 """Sessionisation by inactivity gap without sorting any author's whole history in one task.
 
-Times are cut into buckets of one gap.  A time starts a session when the
-previous time of the same author lies more than one gap before it; that
-previous time is either in the same bucket (found by a window over one
-author-bucket) or is the last time of the preceding bucket (found by a join
-of per-bucket maxima).  Each time then takes the latest session start at or
-before it: within a bucket from a running window, across buckets from a
-running window over the author's per-bucket summary, whose length is bounded
-by the time span and not by the author's activity.
+Times are cut into buckets of one gap.  Times in one bucket lie less than a
+gap apart, so they always share a session, and only the first time of a
+bucket can start one.  Each author-bucket is therefore reduced to its first
+and last time, and a window over these summaries, whose length is bounded by
+the time span and not by the author's activity, finds where sessions start.
 """
 
 from __future__ import annotations
@@ -25,22 +22,11 @@ def sessionize(events: DataFrame, key: str, ts: str, event_id: str, gap_seconds:
     """
     gap = int(gap_seconds)
     times = events.select(key, ts, event_id).withColumn("_b", F.floor(F.col(ts) / gap))
-    distinct_times = times.select(key, "_b", ts).distinct()
-    in_bucket = Window.partitionBy(key, "_b").orderBy(ts)
-    with_prev = distinct_times.withColumn("_prev", F.lag(ts).over(in_bucket))
-    bucket_max = distinct_times.groupBy(key, "_b").agg(F.max(ts).alias("_bmax"))
-    carried = bucket_max.select(key, (F.col("_b") + 1).alias("_b"), F.col("_bmax").alias("_prev_bucket"))
-    marked = with_prev.join(carried, [key, "_b"], "left").withColumn(
-        "_prev", F.coalesce("_prev", "_prev_bucket"))
-    marked = marked.withColumn("_start", F.when(F.col("_prev").isNull() | (F.col(ts) - F.col("_prev") > gap), F.col(ts)))
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("_local_start", F.max("_start").over(running))
-    # The latest start of each earlier bucket, carried forward over the author's buckets.
-    bucket_last = marked.groupBy(key, "_b").agg(F.max("_start").alias("_last_start"))
-    over_buckets = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_last = bucket_last.withColumn("_carry", F.max("_last_start").over(over_buckets)).select(key, "_b", "_carry")
-    assigned = marked.join(bucket_last, [key, "_b"]).select(
-        key, "_b", ts, F.coalesce("_local_start", "_carry").alias("session_start"))
-    sessions_of_times = times.join(assigned, [key, "_b", ts])
-    return sessions_of_times.groupBy(key, "session_start").agg(
+    buckets = times.groupBy(key, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    in_order = Window.partitionBy(key).orderBy("_b")
+    quiet = F.col("_first") - F.lag("_last").over(in_order)
+    starts = buckets.withColumn("_start", F.when(quiet.isNull() | (quiet > gap), F.col("_first")))
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sessions = starts.select(key, "_b", F.max("_start").over(running).alias("session_start"))
+    return times.join(sessions, [key, "_b"]).groupBy(key, "session_start").agg(
         F.max(ts).alias("session_end"), F.count_distinct(event_id).alias("events"))

@@ -43,15 +43,11 @@ def run_comment_stream(spark: SparkSession, source_dir: str, state_dir: str,
     maintained = {name: make(spark, f"{state_dir}/views/{name}") for name, make in (views or {}).items()}
 
     def each_batch(rows: DataFrame, batch_id: int) -> None:
-        rows = rows.persist()
-        try:
-            if rows.limit(1).count() == 0:
-                return
-            log.write_batch(rows, batch_id)
-            for view in maintained.values():
-                view.update(log, rows, batch_id)
-        finally:
-            rows.unpersist()
+        if rows.isEmpty():
+            return
+        log.write_batch(rows, batch_id)
+        for view in maintained.values():
+            view.update(log, batch_id)
 
     writer = (
         comment_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each_batch)
@@ -78,7 +74,7 @@ def session_view() -> Callable[[SparkSession, str], MaintainedView]:
         return s.select("author", utc_timestamp("session_start").alias("session_start"),
                         utc_timestamp("session_end").alias("session_end"), F.col("events").alias("comments"))
 
-    return lambda spark, path: MaintainedView(spark, path, {"author": F.col("author")}, compute)
+    return lambda spark, path: MaintainedView(spark, path, {"author": F.col("author")}, compute, ["id", "created_utc"])
 
 
 def watermarked_daily_counts(spark: SparkSession, source_dir: str, out_dir: str, state_dir: str,

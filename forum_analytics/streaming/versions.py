@@ -8,12 +8,13 @@ failure leaves the same rows behind.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forum_analytics.operators.corpus import current_versions
+from forum_analytics.sources.stages import drop_stages, stage_table
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -78,39 +79,40 @@ class MaintainedView:
     ``unit`` maps unit column names (an hour, a day, an author) to expressions
     over comment rows, and ``compute(rows)`` turns the current comments of
     some units (with the unit columns attached) into result rows carrying the
-    unit columns.  Each batch writes the recomputed rows of its units plus one
-    marker row per unit, so units that became empty are cleared.  Reading
-    takes, per unit, the rows of the latest batch that touched it.
+    unit columns.  ``columns`` names the comment columns that ``compute``
+    reads; the others are left in the log.  Each batch writes the recomputed
+    rows of its units plus one marker row per unit, so units that became empty
+    are cleared.  Reading takes, per unit, the rows of the latest batch that
+    touched it.
     """
 
     def __init__(self, spark: SparkSession, path: str, unit: dict[str, Column],
-                 compute: Callable[[DataFrame], DataFrame]):
+                 compute: Callable[[DataFrame], DataFrame], columns: Sequence[str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.unit = dict(unit)
         self.compute = compute
+        self.columns = columns
 
-    def _units(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*[e.alias(n) for n, e in self.unit.items()])
-
-    def update(self, log: VersionLog, batch_rows: DataFrame, batch: int) -> None:
+    def update(self, log: VersionLog, batch: int) -> None:
+        """Recompute the units that any version of an id in ``batch`` belongs to; the batch is in the log."""
         names = list(self.unit)
-        touched = self._units(batch_rows)
-        earlier = log.all_rows(before_batch=batch)
-        if earlier is not None:
-            ids = batch_rows.select(log.key).distinct()
-            touched = touched.unionByName(self._units(earlier.join(ids, log.key, "left_semi")))
-        touched = touched.distinct()
-        # Only ids with some version in a touched unit can have their current version there.
-        everything = log.all_rows()
-        in_units = everything.withColumns(self.unit).join(touched, names, "left_semi")
-        candidates = in_units.select(log.key).distinct()
-        current = current_versions(everything.join(candidates, log.key, "left_semi"), log.key, log.version)
-        rows = current.drop("batch").withColumns(self.unit).join(touched, names, "left_semi")
+        versions = log.all_rows(before_batch=int(batch) + 1).withColumns(self.unit)
+        columns = self.columns if self.columns is not None else [c for c in versions.columns if c != "batch"]
+        versions = versions.select(log.key, log.version, "batch", *[
+            c for c in dict.fromkeys([*names, *columns]) if c not in (log.key, log.version)])
+        of_key = Window.partitionBy(log.key).orderBy(F.col(log.version).desc())
+        whole_key = of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        # One shuffle tells each id's current version and whether the batch holds the id.
+        versions = stage_table(versions.withColumn("_current", F.row_number().over(of_key) == 1).withColumn(
+            "_arrived", F.max(F.col("batch") == int(batch)).over(whole_key)).drop("batch"), "view_versions")
+        touched = versions.filter("_arrived").select(*names).distinct()
+        rows = versions.filter("_current").drop("_current", "_arrived").join(touched, names, "left_semi")
         result = self.compute(rows).withColumn("_marker", F.lit(False))
         marker = touched.withColumn("_marker", F.lit(True))
         out = result.unionByName(marker, allowMissingColumns=True)
         out.write.mode("overwrite").parquet(f"{self.path}/batch={int(batch)}")
+        drop_stages(versions)
 
     def read(self) -> DataFrame:
         names = list(self.unit)
