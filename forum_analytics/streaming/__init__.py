@@ -9,9 +9,8 @@ checkpoint, so a stopped stream resumes where it left off.
   id's newest version in the log.  Non-additive views (author sessions)
   recompute only the units a batch touched.
 * ``deltas.run_delta_view`` keeps additive views (hourly activity, daily
-  mentions) in the state store: an id that gets a newer version leaves its
-  old units and enters its new ones, and each batch writes only its net
-  deltas.
+  mentions) as summed deltas: an id that gets a newer version leaves its old
+  units and enters its new ones, and each batch writes only its net deltas.
 * ``comments.watermarked_daily_counts`` finalises each day once the event
   time watermark has passed it.
 """

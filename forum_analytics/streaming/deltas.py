@@ -1,32 +1,25 @@
-"""Additive stream views kept as summed deltas, with each id's current version in the state store.
+"""Additive stream views kept as summed deltas over a log of each id's versions and units.
 
 Every arriving comment carries the units it counts in (an hour and
-community, or a day and topic), computed with native expressions before the
-stateful step.  A state keyed by id remembers the version and units of the
-id's current row.  When a newer version arrives the id leaves its old units
-(-1) and enters its new ones (+1); older or equal versions change nothing.
-Each micro-batch writes only its net deltas, into its own folder, so a
-replayed batch rewrites the same rows, and a batch costs its own rows plus
-state lookups, however long the stream has run.  Late rows are never
-dropped: the state has no timeout.
+community, or a day and topic), computed with native expressions.  A version
+log keeps only ids, versions and units.  When a newer version of an id
+arrives, the id leaves its old units (-1) and enters its new ones (+1); older
+or equal versions change nothing.  Each micro-batch writes its own versions
+and its net deltas, each into a folder of the batch, so a replayed batch
+rewrites the same rows.  Late rows are never dropped.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from forum_analytics.operators.corpus import current_versions
 from forum_analytics.streaming.comments import comment_stream
+from forum_analytics.streaming.versions import VersionLog
 
 # Separator inside an encoded unit key; it cannot occur in community names or topics.
 UNIT_SEPARATOR = "\u0001"
-STATE_SCHEMA = "version long, units array<string>"
-DELTA_SCHEMA = "unit string, delta int"
 
 
 def unit_key(*parts: Column) -> Column:
@@ -34,28 +27,18 @@ def unit_key(*parts: Column) -> Column:
     return F.concat_ws(UNIT_SEPARATOR, *[p.cast("string") for p in parts])
 
 
-def _track(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    newest = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[pdf["retrieved_on"].idxmax()]
-        if newest is None or int(row["retrieved_on"]) > newest[0]:
-            newest = (int(row["retrieved_on"]), [str(u) for u in row["units"]])
-    if newest is None:
-        return
-    old_units: list[str] = []
-    if state.exists:
-        old_version, old = state.get
-        if newest[0] <= old_version:
-            return
-        old_units = [str(u) for u in old]
-    state.update((newest[0], newest[1]))
-    net = Counter(newest[1])
-    net.subtract(Counter(old_units))
-    changed = [(u, d) for u, d in net.items() if d != 0]
-    if changed:
-        yield pd.DataFrame(changed, columns=["unit", "delta"])
+def unit_changes(log: VersionLog, batch: int) -> DataFrame:
+    """``(unit, delta)``: how the batch's rows change the number of current ids in each unit."""
+    versions = log.all_rows(before_batch=int(batch) + 1)
+    arrived = versions.filter(F.col("batch") == int(batch)).drop("batch")
+    earlier = versions.filter(F.col("batch") < int(batch)).drop("batch")
+    new = arrived.select(log.key, F.col(log.version).alias("_version"), F.col("units").alias("_units"))
+    known = current_versions(earlier.join(new, log.key), log.key, log.version)
+    # A newer version replaces the known one; any other leaves again itself.
+    leaving = F.when(F.col("_version") > F.col(log.version), F.col("units")).otherwise(F.col("_units"))
+    changes = arrived.select(F.explode("units").alias("unit"), F.lit(1).alias("delta")).unionByName(
+        known.select(F.explode(leaving).alias("unit"), F.lit(-1).alias("delta")))
+    return changes.groupBy("unit").agg(F.sum("delta").alias("delta")).filter("delta != 0")
 
 
 def run_delta_view(spark: SparkSession, source_dir: str, state_dir: str, units: Column,
@@ -71,15 +54,14 @@ def run_delta_view(spark: SparkSession, source_dir: str, state_dir: str, units:
     events = comment_stream(spark, source_dir, files_per_batch)
     if static is not None:
         events = events.join(static, static_on, "left")
-    tracked = events.select("id", "retrieved_on", units.alias("units")).groupBy("id").applyInPandasWithState(
-        _track, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    log = VersionLog(spark, f"{state_dir}/versions")
 
-    def each_batch(deltas: DataFrame, batch_id: int) -> None:
-        net = deltas.groupBy("unit").agg(F.sum("delta").cast("bigint").alias("delta"))
-        net.write.mode("overwrite").parquet(f"{state_dir}/deltas/batch={int(batch_id)}")
+    def each_batch(rows: DataFrame, batch_id: int) -> None:
+        log.write_batch(rows, batch_id)
+        unit_changes(log, batch_id).write.mode("overwrite").parquet(f"{state_dir}/deltas/batch={int(batch_id)}")
 
     query = (
-        tracked.writeStream.foreachBatch(each_batch)
+        events.select("id", "retrieved_on", units.alias("units")).writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
