@@ -19,6 +19,26 @@ def document_term_counts(docs: DataFrame, id_col: str, tokens: F.Column) -> Data
         F.count(F.lit(1)).alias("term_count"))
 
 
+def counted_terms(tokens: F.Column) -> F.Column:
+    """The different terms of one token array with their ``term_count``, as an array of structs.
+
+    Equal tokens meet by sorting within the row, so whole documents are
+    counted where they are, without a shuffle.
+    """
+    def with_value(value, make):
+        # A lambda's argument is computed once, however often it is used.
+        return F.transform(F.array(value), make)[0]
+
+    def runs(words):
+        places = F.sequence(F.lit(0), F.size(words) - 1)
+        starts = F.filter(places, lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
+        return with_value(starts, lambda firsts: F.transform(firsts, lambda first, nth: F.struct(
+            F.get(words, first).alias("term"),
+            (F.coalesce(F.get(firsts, nth + 1), F.size(words)) - first).cast("bigint").alias("term_count"))))
+
+    return F.when(F.size(tokens) > 0, with_value(F.array_sort(tokens), runs))
+
+
 def vocabulary(doc_terms: DataFrame, vocab_size: int = 10_000, min_df: int = 5) -> DataFrame:
     """The ``vocab_size`` most frequent terms among those in at least ``min_df`` documents.
 

@@ -53,12 +53,13 @@ def comment_length_distribution(spark: SparkSession, base_dir: str) -> DataFrame
 def tfidf_rows(clean: DataFrame, vocab_size: int = 10_000, min_df: int = 5) -> DataFrame:
     """TF-IDF rows of the cleaned comments.
 
-    The tokenised documents are materialised once: the document count, the
-    vocabulary and the weights all read that stage instead of deduplicating
-    the comment archive again.
+    ``clean`` has one row per id.  The documents' term counts are materialised
+    once: the document count, the vocabulary and the weights all read that
+    stage instead of deduplicating the comment archive again.
     """
-    docs = inputs.staged(clean.select("id", whitespace_tokens("body").alias("tokens")))
-    doc_terms = terms.document_term_counts(docs, "id", F.col("tokens"))
+    tokenised = clean.select("id", whitespace_tokens("body").alias("tokens"))
+    docs = inputs.staged(tokenised.select("id", terms.counted_terms(F.col("tokens")).alias("terms")))
+    doc_terms = docs.select("id", F.inline("terms"))
     vocab = terms.vocabulary(doc_terms, vocab_size, min_df)
     return terms.tfidf(doc_terms, vocab, docs.count())
 

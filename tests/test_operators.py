@@ -236,3 +236,11 @@ def test_encoder_runs_in_arrow_batches(spark):
     df = spark.createDataFrame([("1", "aab"), ("2", "ccc"), ("3", None)], "id string, t string")
     got = {r.id: r.embedding for r in encode_documents(df, "t", _toy_encoder, 3, batch_size=2).collect()}
     assert got == {"1": [2.0, 1.0, 0.0], "2": [0.0, 0.0, 3.0], "3": [0.0, 0.0, 0.0]}
+
+
+def test_terms_are_counted_within_the_row(spark):
+    docs = spark.createDataFrame([("a", ["b", "a", "", "b", "b"]), ("c", ["x"]), ("d", [])], "id string, t array<string>")
+    counted = docs.select("id", F.inline(terms.counted_terms(F.col("t"))))
+    assert sorted(map(tuple, counted.collect())) == [("a", "", 1), ("a", "a", 1), ("a", "b", 3), ("c", "x", 1)]
+    assert sorted(map(tuple, terms.document_term_counts(docs, "id", F.col("t")).collect())) == sorted(map(tuple, counted.collect()))
+    assert "Exchange" not in counted._jdf.queryExecution().executedPlan().toString()
