@@ -50,21 +50,28 @@ def link_influence(links: DataFrame, rounds: int = 20, damping: float = 0.85, jo
     """
     ends = links.select(F.col("receiver").alias("node"), "weight", F.lit(False).alias("gives")).unionByName(
         links.select(F.col("giver").alias("node"), F.lit(0).cast("bigint").alias("weight"), F.lit(True).alias("gives")))
-    nodes = stage_table(ends.groupBy("node").agg(F.sum("weight").alias("received"), F.max("gives").alias("gives")), job)
+    # The rounds move numbers instead of names.
+    nodes = stage_table(ends.groupBy("node").agg(F.sum("weight").alias("received"), F.max("gives").alias("gives")).withColumn(
+        "number", F.monotonically_increasing_id()), job)
     count = max(nodes.count(), 1)
     totals = links.groupBy("giver").agg(F.sum("weight").alias("_total"))
-    shares = stage_table(links.join(totals, "giver").select("giver", "receiver", (F.col("weight") / F.col("_total")).alias("share")), job)
-    table, state = nodes, nodes.withColumn("influence", F.lit(1.0 / count))
+    shares = stage_table(
+        links.join(totals, "giver")
+        .join(nodes.select(F.col("node").alias("giver"), F.col("number").alias("from")), "giver")
+        .join(nodes.select(F.col("node").alias("receiver"), F.col("number").alias("to")), "receiver")
+        .select("from", "to", (F.col("weight") / F.col("_total")).alias("share")), job)
+    table, state = None, nodes.select("number", "gives", F.lit(1.0 / count).alias("influence"))
     for _ in range(rounds):
         silent = state.filter("not gives").agg(F.sum("influence")).first()[0] or 0.0
-        giving = state.select(F.col("node").alias("giver"), "influence")
-        passed = shares.join(giving, "giver").groupBy(F.col("receiver").alias("node")).agg(
+        giving = state.filter("gives").select(F.col("number").alias("from"), "influence")
+        passed = shares.join(giving, "from").groupBy(F.col("to").alias("number")).agg(
             F.sum(F.col("influence") * F.col("share")).alias("_passed"))
         even = F.lit((1 - damping + damping * silent) / count)
-        state = state.join(passed, "node", "left").withColumn(
+        state = state.join(passed, "number", "left").withColumn(
             "influence", even + damping * F.coalesce("_passed", F.lit(0.0))).drop("_passed")
         state = stage_table(state, job)
-        drop_stages(table)
+        if table is not None:
+            drop_stages(table)
         table = state
     drop_stages(shares)
-    return state.select("node", "received", "influence")
+    return nodes.join(state.select("number", "influence"), "number").select("node", "received", "influence")

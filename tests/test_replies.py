@@ -56,3 +56,15 @@ def test_only_replies_between_two_known_authors_count(spark, sf_small):
     found = replies.author_reply_influence(spark, sf_small).toPandas()
     assert abs(found["influence"].sum() - 1) < 1e-9 and not found["author"].duplicated().any()
     assert found["replies"].sum() < inputs.comments(spark, sf_small).count()
+
+
+def test_rounds_move_no_names(spark, monkeypatch):
+    from forum_analytics.operators import graphs
+
+    tables = []
+    stage = graphs.stage_table
+    monkeypatch.setattr(graphs, "stage_table", lambda df, job: tables.append(df.dtypes) or stage(df, job))
+    links = spark.createDataFrame([("a", "b", 1), ("b", "c", 2)], "giver string, receiver string, weight long")
+    assert graphs.link_influence(links, rounds=2).count() == 3
+    # Only the first table, written before the rounds, holds names.
+    assert [any(kind == "string" for _, kind in table) for table in tables] == [True, False, False, False]
