@@ -18,8 +18,10 @@ def _shared_starts(texts: DataFrame, shortest: int) -> DataFrame:
     places = F.sequence(F.lit(1), F.size("words") - shortest + 1)
     starts = F.array_distinct(F.transform(places, lambda p: F.xxhash64(_runs("words", shortest, p))))
     pairs = texts.filter(F.col("author").isNotNull() & (F.size("words") >= shortest)).select(
-        "author", F.explode(starts).alias("start"))
-    return pairs.distinct().groupBy("start").agg(F.count(F.lit(1)).alias("authors")).filter("authors > 1")
+        F.xxhash64("author").alias("author"), F.explode(starts).alias("start"))
+    # Dealt out by start, the pairs are shuffled once for both the distinct authors and their number.
+    distinct = pairs.repartition("start").distinct()
+    return distinct.groupBy("start").agg(F.count(F.lit(1)).alias("authors")).filter("authors > 1")
 
 
 def _shared_stretches(texts: DataFrame, starts: DataFrame, shortest: int) -> DataFrame:

@@ -171,4 +171,4 @@ def quoted_lines_and_mood(spark: SparkSession, base_dir: str) -> DataFrame:
     words = F.transform(letters_only_tokens(clean_text("body")), F.lower)
     author = F.when(F.col("author") != "[deleted]", F.col("author"))
     texts = inputs.clean_comments(spark, base_dir).select("id", author.alias("author"), words.alias("words"))
-    return line_moods(texts, inputs.labelled_comments(spark, base_dir).select("id", "sentiment"))
+    return line_moods(texts, inputs.labelled_scores(spark, base_dir).select("id", "sentiment"))

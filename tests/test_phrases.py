@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from forum_analytics.operators.phrases import repeated_lines
+from forum_analytics.operators.phrases import _shared_starts, repeated_lines
 from forum_analytics.plans.sentiment_reports import line_moods
 
 SCHEMA = "id string, author string, words array<string>"
@@ -58,3 +58,8 @@ def test_moods_of_texts_with_and_without_a_line(spark):
 def test_texts_without_repeated_lines(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert line_moods(empty, spark.createDataFrame([], "id string, sentiment string")).collect() == []
+
+
+def test_starts_are_shuffled_once(spark):
+    plan = _shared_starts(spark.createDataFrame(made_up_texts(1), SCHEMA), 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(start" in plan
