@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -224,6 +224,8 @@ def title_roc_auc_class_zero(spark: SparkSession, base_dir: str) -> DataFrame:
 def title_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logistic regression, naive Bayes and random forest on the same test titles."""
     d = prepare_titles(spark, base_dir)
+    # All three models read these, so each is computed once.
+    d = replace(d, doc_terms=inputs.staged(d.doc_terms), index=inputs.staged(d.index), vocab=inputs.staged(d.vocab))
     classes = classify.collect_classes(d.index)
     preds = {
         "logistic": logistic_predictions(d),
@@ -232,7 +234,8 @@ def title_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     }
     out = None
     for name, p in preds.items():
-        row = model_summary(p, d.index, classes, name)
+        # A summary reads the predictions twice; written, each title is scored once.
+        row = model_summary(inputs.staged(p), d.index, classes, name)
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -123,3 +123,21 @@ def test_cross_validation_matches_direct_fits(titles):
 def test_mention_models_read_the_archive_once(spark, sf_small):
     d = cl.prepare_mentions(spark, sf_small)
     assert not [f for df in (d.train, d.test, d.index) for f in df.inputFiles() if "post_comments" in f]
+
+
+def test_compared_models_score_each_title_once(spark, sf_tiny, monkeypatch):
+    def scored(d):
+        return d.rows.filter("split = 'test'").select("id", "label", F.upper("label").alias("predicted"))
+
+    plans = []
+
+    def summary(pred, index, classes, name):
+        plans.append(pred._jdf.queryExecution().executedPlan().toString())
+        return spark.createDataFrame([(name,)], "model string")
+
+    for name in ("logistic_predictions", "naive_bayes_predictions", "forest_predictions"):
+        monkeypatch.setattr(cl, name, scored)
+    monkeypatch.setattr(cl, "model_summary", summary)
+    assert cl.title_model_comparison(spark, sf_tiny).count() == 3
+    # The summaries read written predictions; none of them scores the titles again.
+    assert all("FileScan parquet [id" in plan and "upper(" not in plan for plan in plans)
