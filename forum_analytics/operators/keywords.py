@@ -3,12 +3,14 @@
 A dictionary maps each topic to literal keywords.  A row mentions a topic
 when its text contains one of the keywords, compared without case under
 Unicode simple case mapping; repeats count once.  Each topic becomes one
-native ``rlike`` expression, so tagging is a single projection.
+native expression, so tagging is a single projection.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +61,12 @@ def mention_flag(text: str | Column, keywords: Sequence[str], whole_word: bool =
     """
     c = F.col(text) if isinstance(text, str) else text
     pattern = "(?:" + "|".join(keywords) + ")" if regex else topic_pattern(keywords, whole_word)
-    flag = c.rlike(pattern).cast("int")
+    hit = c.rlike(pattern)
+    if keywords and not regex and not whole_word and "".join(keywords).isascii():
+        # In an ASCII text only A to Z have two cases; searching it for each keyword is faster than the pattern.
+        found = reduce(or_, [F.lower(c).contains(k.lower()) for k in keywords])
+        hit = F.when(F.octet_length(c) == F.char_length(c), found).otherwise(hit)
+    flag = hit.cast("int")
     return F.coalesce(flag, F.lit(0)) if null_as_zero else flag
 
 

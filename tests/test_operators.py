@@ -34,6 +34,15 @@ def test_keywords_are_literal_and_unicode_caseless(spark):
     assert [r[0] for r in df.select(keywords.mention_flag("t", ["LoV"])).collect()] == [0, 0, 0, 1, 1]
 
 
+def test_plain_texts_are_searched_without_a_pattern(spark):
+    texts = ["the SHARD arena", "\u017fhard arena", "shard  arena", "", None, "lo\u212a", "LOK", "\u0130 lov", "caf\u00e9 LOV"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    flags = {k: df.select(keywords.mention_flag("t", [k])) for k in ("Shard Arena", "lok", "LoV")}
+    assert {k: [r[0] for r in d.collect()] for k, d in flags.items()} == {
+        "Shard Arena": [1, 1, 0, 0, 0, 0, 0, 0, 0], "lok": [0, 0, 0, 0, 0, 1, 1, 0, 0], "LoV": [0, 0, 0, 0, 0, 0, 0, 1, 1]}
+    assert all("Contains(lower(" in d._jdf.queryExecution().optimizedPlan().toString() for d in flags.values())
+
+
 def test_current_versions_keep_latest_and_collapse_copies(spark):
     rows = [("a", 1, "old"), ("a", 3, "new"), ("a", 3, "new"), ("b", 2, "only"), ("b", 2, "only")]
     df = spark.createDataFrame(rows, "id string, retrieved_on long, body string")
