@@ -19,7 +19,6 @@ from forum_analytics.functions.text import (
 from forum_analytics.functions.time import utc_day
 from forum_analytics.operators import terms, tokens
 from forum_analytics.operators.corpus import SENTIMENTS
-from forum_analytics.operators.ranking import top_n_per_group
 from forum_analytics.operators.reports import explode_fields
 from forum_analytics.plans import inputs
 from forum_analytics.session import run_folder
@@ -70,10 +69,15 @@ def tfidf_term_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_tfidf_terms(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` highest-weighted terms present in each cleaned topical comment."""
-    rows = tfidf_rows(inputs.clean_comments(spark, base_dir))
-    top = top_n_per_group(rows, ["id"], [F.col("weight").desc(), F.col("term").asc()], k, rank_col="term_rank")
-    return top.select("id", F.col("term_rank").cast("int"), "term", "weight")
+    """The ``k`` highest-weighted terms present in each cleaned topical comment.
+
+    The weights are those of ``tfidf_rows``.  They stand in one sparse vector
+    per comment, so its best terms are chosen within the row.
+    """
+    clean = inputs.clean_comments(spark, base_dir)
+    docs = inputs.staged(clean.select("id", whitespace_tokens("body").alias("tokens")))
+    doc_terms = docs.select(F.inline(terms.counted_terms(F.col("tokens"))))
+    return terms.top_weighted(docs, terms.vocabulary(doc_terms), docs.count(), k)
 
 
 # The annotation chain: clean text -> letter tokens -> stop words out, lemmas in -> vectors or lexicon.

@@ -71,6 +71,23 @@ def test_positive_ratio_drops_one_sided_days(spark):
     assert got == [("d1", 3, 1, 0.75)]
 
 
+def test_top_weighted_terms_are_found_within_rows(spark):
+    docs = spark.createDataFrame([("1", ["b", "a", "b", "x", "rare"]), ("2", ["x", "c", "a", "b"]), ("3", ["x"]), ("4", [])],
+                                 "id string, tokens array<string>")
+    df = {"a": 2, "b": 2, "c": 1, "x": 4}
+    vocab = spark.createDataFrame(list(df.items()), "term string, df long")
+    top = terms.top_weighted(docs, vocab, 4, 3)
+    idf = {t: math.log(5 / (n + 1)) for t, n in df.items()}
+    expected = [("1", 1, "b", 2 * idf["b"]), ("1", 2, "a", idf["a"]), ("1", 3, "x", 0.0),
+                ("2", 1, "c", idf["c"]), ("2", 2, "a", idf["a"]), ("2", 3, "b", idf["b"]), ("3", 1, "x", 0.0)]
+    got = sorted(tuple(r) for r in top.collect())
+    assert [r[:3] for r in got] == [r[:3] for r in expected]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in expected])
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Sort " not in plan and "Window" not in plan
+    assert terms.top_weighted(docs, vocab.limit(0), 4, 3).collect() == []
+
+
 def test_tfidf_formula(spark):
     docs = spark.createDataFrame([("1", ["x", "x", "y"]), ("2", ["x", "z"]), ("3", ["w"])], "id string, t array<string>")
     dt = terms.document_term_counts(docs, "id", F.col("t"))
